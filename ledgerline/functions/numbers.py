@@ -53,9 +53,18 @@ def exact_sum(value: Column) -> Column:
     return F.sum(exact(value))
 
 
+def exact_ratio(total: Column, count: Column) -> Column:
+    """``total / count`` for an exact decimal total, carried to 18 decimal places.
+
+    With 18 places the quotient is rounded correctly to 2 or 3 places for any
+    group of fewer than 10^15 rows.
+    """
+    return total.cast("decimal(38,18)") / count
+
+
 def exact_mean(value: Column) -> Column:
     """Mean of a double column computed from an exact decimal sum (an aggregate)."""
-    return F.sum(exact(value)) / F.count(value)
+    return exact_ratio(F.sum(exact(value)), F.count(value))
 
 
 def rounded_sum(value: Column, places: int = 2) -> Column:

@@ -59,7 +59,7 @@ def sliding_window_aggregate(
         "*", F.explode(F.sequence(F.lit(0), F.lit(fan_out - 1))).alias("_i")
     ).withColumn(
         "window_start",
-        F.timestamp_micros(F.unix_micros("_slot") - F.col("_i") * F.lit(slide_us)),
+        F.timestamp_micros(F.unix_micros("_slot") - F.col("_i").cast("bigint") * F.lit(slide_us).cast("bigint")),
     )
     merged = fanned.groupBy(*keys, "window_start").agg(
         *[_MERGE[merge[n]](n).alias(n) for n in partials]
@@ -67,7 +67,7 @@ def sliding_window_aggregate(
     return merged.select(
         *keys,
         "window_start",
-        F.timestamp_micros(F.unix_micros("window_start") + F.lit(size_seconds * 1_000_000)).alias(
+        F.timestamp_micros(F.unix_micros("window_start") + F.lit(size_seconds * 1_000_000).cast("bigint")).alias(
             "window_end"
         ),
         *partials.keys(),
@@ -94,10 +94,10 @@ def assign_sessions(
     one, and a running sum over that summary turns local numbers into
     per-key session numbers.
     """
-    gap_us = gap_seconds * 1_000_000
-    bucket_us = bucket_seconds * 1_000_000
+    gap_us = F.lit(gap_seconds * 1_000_000).cast("bigint")
+    bucket_us = F.lit(bucket_seconds * 1_000_000).cast("bigint")
     t = F.unix_micros(F.col(ts))
-    ev = events.withColumn("_us", t).withColumn("_bucket", F.floor(F.col("_us") / F.lit(bucket_us)))
+    ev = events.withColumn("_us", t).withColumn("_bucket", F.floor(F.col("_us") / bucket_us))
     in_bucket = Window.partitionBy(key, "_bucket").orderBy("_us").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )

@@ -431,3 +431,24 @@ def late_click_events(spark: SparkSession, tables_dir: str, delay_seconds: int =
     return joined.filter(lag > delay_seconds).select(
         "file", "line_no", "event_ts", "newest_before", lag.alias("lag_seconds")
     )
+
+
+# ---------------------------------------------------------------- outputs
+
+def write_abandoned_carts(carts: DataFrame, destinations: list[str]) -> DataFrame:
+    """Write one abandoned-cart result as JSON Lines to every destination.
+
+    The result is computed once and checkpointed, then each destination
+    receives the same rows; the checkpointed result is returned.
+    """
+    from ledgerline.sinks.files import write_fanout
+
+    return write_fanout(carts, destinations)
+
+
+def abandoned_carts_two_sinks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Abandoned carts computed once and written to two fresh destinations."""
+    from ledgerline.session import fresh_path
+
+    carts = abandoned_carts(spark, tables_dir)
+    return write_abandoned_carts(carts, [fresh_path(spark, "abandoned-carts-a"), fresh_path(spark, "abandoned-carts-b")])
