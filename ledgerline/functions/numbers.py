@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 DECIMAL_PATTERN = r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?$"
 
+MAX_DOUBLE = 1.7976931348623157e308
+
 # Exact type used for sums and means of money and scores.
 EXACT = "decimal(38,10)"
 
@@ -29,8 +31,21 @@ def parse_long(text: Column) -> Column:
 
 def parse_double(text: Column) -> Column:
     """Finite decimal or exponent text as double; NULL otherwise."""
-    value = F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double"))
-    return F.when(value.between(-1.7976931348623157e308, 1.7976931348623157e308), value)
+    return finite(double_or_null(text))
+
+
+def double_or_null(text: Column) -> Column:
+    """Decimal or exponent text as double (possibly infinite); NULL when malformed."""
+    return F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double"))
+
+
+def finite(value: Column) -> Column:
+    """``value`` when it is a finite double, else NULL.
+
+    ``value`` appears twice, so pass a column reference rather than an
+    expensive expression where the plan cannot share the work.
+    """
+    return F.when(F.abs(value) <= MAX_DOUBLE, value)
 
 
 def parse_exact(text: Column) -> Column:

@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.functions.numbers import exact, exact_ratio, parse_double, parse_long, round_half_away
+from ledgerline.functions.numbers import double_or_null, exact, exact_ratio, finite, parse_double, parse_long, round_half_away
 from ledgerline.operators.aggregates import ordered_list
 from ledgerline.operators.filters import fail_unless
 from ledgerline.operators.joins import best_per_key, join_lookup, lookup_with_default, windowed_lookup_join
@@ -29,7 +29,7 @@ from ledgerline.operators.reports import first_n
 from ledgerline.operators.windows import sliding_window_aggregate
 from ledgerline.plans.common import materialize
 from ledgerline.session import use_utc
-from ledgerline.sources.lines import read_table
+from ledgerline.sources.lines import read_fact_lines, read_table
 from ledgerline.sources.records import field, n_fields, split_records
 
 CARD_HEADERS = ("transaction_id",)
@@ -88,16 +88,28 @@ def risk_tier(score: Column) -> Column:
 def parse_card_lines(lines: DataFrame) -> DataFrame:
     """Full-width transaction rows, typed; fails the job on any malformed number."""
     records = split_records(lines, CARD_HEADERS)
-    parsed = materialize(
+    texts = materialize(
         records,
         ["file", "line_no"],
         [
             n_fields().alias("n_fields"),
-            *[parse_long(field(i)).alias(n) for n, i in INTEGER_FIELDS.items()],
-            *[parse_double(field(i)).alias(n) for n, i in DECIMAL_FIELDS.items()],
+            *[field(i).alias(f"_{n}") for n, i in {**INTEGER_FIELDS, **DECIMAL_FIELDS}.items()],
             field(3).alias("merchant_category"),
         ],
     )
+    raw = materialize(
+        texts,
+        ["file", "line_no", "n_fields", "merchant_category"],
+        [
+            *[parse_long(F.col(f"_{n}")).alias(n) for n in INTEGER_FIELDS],
+            *[double_or_null(F.col(f"_{n}")).alias(f"_{n}") for n in DECIMAL_FIELDS],
+        ],
+    )
+    parsed = raw.select(
+        "file", "line_no", "n_fields", *INTEGER_FIELDS,
+        *[finite(F.col(f"_{n}")).alias(n) for n in DECIMAL_FIELDS],
+        "merchant_category",
+    )
     numbers = [*INTEGER_FIELDS, *DECIMAL_FIELDS]
     ok = F.lit(True)
     for n in numbers:
@@ -118,7 +130,7 @@ def parse_card_lines(lines: DataFrame) -> DataFrame:
 
 def card_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
-    return parse_card_lines(read_table(spark, tables_dir, "card_lines"))
+    return parse_card_lines(read_fact_lines(spark, tables_dir, "card_lines"))
 
 
 def ingest_card_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:

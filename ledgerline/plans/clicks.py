@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerline.functions.numbers import exact, parse_double, round_half_away
+from ledgerline.functions.numbers import double_or_null, exact, finite, round_half_away
 from ledgerline.functions.times import parse_event_time
 from ledgerline.operators import aggregates as agg
 from ledgerline.operators.joins import join_lookup, size_checked_broadcast
@@ -21,7 +21,7 @@ from ledgerline.operators.reports import first_n
 from ledgerline.operators.windows import assign_sessions, sliding_window_aggregate, with_window_labels
 from ledgerline.plans.common import materialize
 from ledgerline.session import use_utc
-from ledgerline.sources.lines import read_table
+from ledgerline.sources.lines import read_fact_lines
 from ledgerline.sources.records import field, n_fields, split_records
 
 HEADER_PREFIXES = ("event_time", "event_id")
@@ -39,6 +39,9 @@ def parse_click_lines(lines: DataFrame) -> DataFrame:
 
     ``reject_reason`` is NULL for a valid event, else ``short``,
     ``bad_time`` or ``bad_price`` (the first that applies).
+
+    Parsing runs in two steps behind generator barriers: each field is
+    decoded once, then the time and price are parsed from the decoded text.
     """
     records = split_records(lines, HEADER_PREFIXES)
     n = n_fields()
@@ -46,24 +49,30 @@ def parse_click_lines(lines: DataFrame) -> DataFrame:
     def pick(name: str):
         return field(F.when(n >= WIDE_MIN, F.lit(WIDE[name])).otherwise(F.lit(NARROW[name])))
 
-    price_text = pick("price")
-    event_time = pick("event_time")
-    price = F.when(price_text == "", F.lit(0.0)).otherwise(parse_double(price_text))
-    event_ts = parse_event_time(event_time)
-    parsed = materialize(
+    texts = materialize(
         records,
-        [c for c in lines.columns],
+        list(lines.columns),
         [
             n.alias("n_fields"),
-            event_time.alias("event_time"),
-            event_ts.alias("event_ts"),
+            pick("event_time").alias("event_time"),
             pick("user_id").alias("user_id"),
             F.lower(pick("event_type")).alias("event_type"),
             pick("product_id").alias("product_id"),
             pick("category").alias("category"),
-            price.alias("price"),
+            pick("price").alias("_price_text"),
         ],
     )
+    price_text = F.col("_price_text")
+    typed = materialize(
+        texts,
+        texts.columns,
+        [parse_event_time(F.col("event_time")).alias("event_ts"), double_or_null(price_text).alias("_price")],
+    )
+    price = F.when(F.col("_price_text") == "", F.lit(0.0)).otherwise(finite(F.col("_price")))
+    parsed = typed.select(
+        *lines.columns, "n_fields", "event_time", "event_ts", "user_id", "event_type", "product_id", "category",
+        price.alias("price"),
+    )
     reason = (
         F.when(F.col("n_fields") < NARROW_MIN, F.lit("short"))
         .when(F.col("event_ts").isNull(), F.lit("bad_time"))
@@ -80,7 +89,7 @@ def valid_events(lines: DataFrame) -> DataFrame:
 
 def click_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
-    return valid_events(read_table(spark, tables_dir, "click_lines"))
+    return valid_events(read_fact_lines(spark, tables_dir, "click_lines"))
 
 
 # ---------------------------------------------------------------- ingest
@@ -93,7 +102,7 @@ def ingest_clickstream(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rejected_click_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quarantine of the data lines the clickstream ingest drops, with the reason."""
     use_utc(spark)
-    parsed = parse_click_lines(read_table(spark, tables_dir, "click_lines"))
+    parsed = parse_click_lines(read_fact_lines(spark, tables_dir, "click_lines"))
     return parsed.filter(F.col("reject_reason").isNotNull()).select(
         "file", "line_no", "line", F.col("reject_reason").alias("reason")
     )
@@ -108,7 +117,7 @@ def duplicate_click_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     from ledgerline.operators.dedupe import repeated_lines
 
-    lines = read_table(spark, tables_dir, "click_lines")
+    lines = read_fact_lines(spark, tables_dir, "click_lines")
     return repeated_lines(lines, HEADER_PREFIXES)
 
 

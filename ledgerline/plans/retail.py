@@ -11,14 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.functions.numbers import exact, parse_double, round_half_away
+from ledgerline.functions.numbers import double_or_null, exact, finite, round_half_away
 from ledgerline.operators.aggregates import grand_totals
 from ledgerline.operators.reports import first_n
 from ledgerline.plans.common import materialize
 from ledgerline.session import fresh_path, use_utc
 from ledgerline.sinks.files import write_ndjson
 from ledgerline.sources.formats import read_ndjson
-from ledgerline.sources.lines import read_table
+from ledgerline.sources.lines import read_fact_lines
 from ledgerline.sources.records import field, n_fields, split_records
 
 HEADER_PREFIXES = ("Transaction ID",)
@@ -44,9 +44,10 @@ def parse_retail_lines(lines: DataFrame) -> DataFrame:
         list(lines.columns),
         [n_fields().alias("n_fields"), *[F.coalesce(field(i), F.lit("")).alias(n) for i, n in enumerate(FIELDS)]],
     )
-    amount = parse_double(F.col("total_amount"))
+    amount = double_or_null(F.col("total_amount"))
     date = F.when(F.col("date").rlike(DATE_PATTERN), F.try_to_date(F.col("date"), "yyyy-M-d"))
-    parsed = materialize(with_text, with_text.columns, [amount.alias("amount"), date.alias("sale_date")])
+    raw = materialize(with_text, with_text.columns, [amount.alias("_amount"), date.alias("sale_date")])
+    parsed = raw.select(*with_text.columns, finite(F.col("_amount")).alias("amount"), "sale_date")
     reason = (
         F.when(F.col("n_fields") < MIN_FIELDS, F.lit("short"))
         .when(~F.coalesce(F.col("amount") >= 0, F.lit(False)), F.lit("bad_amount"))
@@ -57,7 +58,7 @@ def parse_retail_lines(lines: DataFrame) -> DataFrame:
 
 def retail_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
-    return parse_retail_lines(read_table(spark, tables_dir, "retail_lines"))
+    return parse_retail_lines(read_fact_lines(spark, tables_dir, "retail_lines"))
 
 
 def usable_sales(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,11 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.functions.numbers import parse_double, parse_long, rounded_mean
+from ledgerline.functions.numbers import double_or_null, finite, parse_long, rounded_mean
 from ledgerline.plans.common import materialize
 from ledgerline.session import use_utc
 from ledgerline.sinks.files import two_decimals, write_csv
-from ledgerline.sources.lines import read_table
+from ledgerline.sources.lines import read_fact_lines
 from ledgerline.sources.records import field, n_fields, split_records
 
 HEADER_PREFIXES = ("Employee_ID",)
@@ -30,18 +30,30 @@ COLUMNS = [
 def parse_staff_lines(lines: DataFrame) -> DataFrame:
     """Every data line with typed fields and ``reject_reason`` (NULL when valid)."""
     records = split_records(lines, HEADER_PREFIXES)
-    parsed = materialize(
+    numbers = {"employee_id": 0, "age": 2, "experience_years": 6, "salary": 9}
+    texts = materialize(
         records,
         list(lines.columns),
         [
             n_fields().alias("n_fields"),
-            parse_long(field(0)).alias("employee_id"),
-            parse_long(field(2)).alias("age"),
-            parse_long(field(6)).alias("experience_years"),
-            parse_double(field(9)).alias("salary"),
+            *[field(i).alias(f"_{name}") for name, i in numbers.items()],
             *[field(i).alias(name) for name, i in TEXT_FIELDS.items()],
         ],
     )
+    raw = materialize(
+        texts,
+        [*lines.columns, "n_fields", *TEXT_FIELDS],
+        [
+            parse_long(F.col("_employee_id")).alias("employee_id"),
+            parse_long(F.col("_age")).alias("age"),
+            parse_long(F.col("_experience_years")).alias("experience_years"),
+            double_or_null(F.col("_salary")).alias("_salary"),
+        ],
+    )
+    parsed = raw.select(
+        *lines.columns, "n_fields", "employee_id", "age", "experience_years",
+        finite(F.col("_salary")).alias("salary"), *TEXT_FIELDS,
+    )
     numbers_ok = (
         F.col("employee_id").isNotNull() & F.col("age").isNotNull()
         & F.col("experience_years").isNotNull() & F.col("salary").isNotNull()
@@ -57,13 +69,13 @@ def employees(lines: DataFrame) -> DataFrame:
 def ingest_employees(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed employee rows; malformed lines are dropped."""
     use_utc(spark)
-    return employees(read_table(spark, tables_dir, "staff_lines"))
+    return employees(read_fact_lines(spark, tables_dir, "staff_lines"))
 
 
 def rejected_employee_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Employee data lines that ingest drops, with reason ``short`` or ``bad_number``."""
     use_utc(spark)
-    parsed = parse_staff_lines(read_table(spark, tables_dir, "staff_lines"))
+    parsed = parse_staff_lines(read_fact_lines(spark, tables_dir, "staff_lines"))
     return parsed.filter(F.col("reject_reason").isNotNull()).select(
         "file", "line_no", "line", F.col("reject_reason").alias("reason")
     )

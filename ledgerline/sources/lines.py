@@ -21,6 +21,28 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+def read_fact_lines(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """Read a table of landed lines that is parsed row by row.
+
+    Parsing lines is CPU-bound.  When the scan yields fewer splits than the
+    session has cores (a small file or one with few row groups), the lines are
+    spread round-robin over all cores first.  Inputs with at least as many
+    splits as cores, which is every large input, are returned unchanged and
+    never shuffled here.
+    """
+    return spread_lines(read_table(spark, tables_dir, name))
+
+
+def spread_lines(lines: DataFrame) -> DataFrame:
+    """``lines`` spread over every core when it has fewer partitions (batch only)."""
+    if lines.isStreaming:
+        return lines
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() >= cores:
+        return lines
+    return lines.repartition(cores)
+
+
 def read_line_table(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Read a table of landed lines (``file``, ``line_no``, ``line`` ...)."""
     return spark.read.format(fmt).load(path)
