@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Lookups up to this many rows are shipped to every task.
@@ -100,3 +100,77 @@ def windowed_lookup_join(
     if default is not None:
         joined = joined.withColumn(out_value, F.coalesce(F.col(out_value), F.lit(default)))
     return joined
+
+
+def asof_lookup_join(
+    fact: DataFrame,
+    observations: DataFrame,
+    key: str,
+    fact_time: str,
+    observed_time: str,
+    value: str,
+    out_time: str = "asof_time",
+    out_value: str = "asof_value",
+    bucket: str = "1 hour",
+    max_broadcast_rows: int = BROADCAST_ROW_LIMIT,
+) -> DataFrame:
+    """As-of lookup: each fact row sees the latest observation of its key at or before its time.
+
+    Observations are first reduced to one value per key and instant (the
+    highest, when one instant repeats), and fact rows to their distinct
+    ``(key, time)`` probes, so neither side is paired row by row.  Each
+    probe is answered in two parts: the latest observation in its own
+    time bucket (a running last-value over probes and observations of one
+    key and bucket), else the latest observation of an earlier bucket (a
+    running last-value over the per-bucket summaries, one row per key and
+    bucket).  A busy key is thus spread over all of its buckets.  The
+    answers, one per probe, are joined back to the fact rows; rows without
+    an earlier observation get nulls.
+    """
+    obs = (
+        observations.filter(F.col(value).isNotNull() & F.col(observed_time).isNotNull())
+        .groupBy(F.col(key).alias("_k"), F.col(observed_time).alias("_t"))
+        .agg(F.max(value).alias("_v"))
+        .withColumn("_b", F.window("_t", bucket).start)
+    )
+    probes = (
+        fact.select(F.col(key).alias("_k"), F.col(fact_time).alias("_t")).distinct()
+        .withColumn("_b", F.window("_t", bucket).start)
+    )
+    hit = F.struct(F.col("_t").alias("t"), F.col("_v").alias("v"))
+    upto_here = Window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+    # Latest observation at or before the probe inside the probe's own bucket;
+    # an observation at the probe's instant sorts first and so applies.
+    in_bucket = (
+        obs.select("_k", "_b", "_t", hit.alias("_hit"), F.lit(0).alias("_kind"))
+        .unionByName(probes.select("_k", "_b", "_t", F.lit(None).cast(_hit_type(obs)).alias("_hit"), F.lit(1).alias("_kind")))
+        .withColumn("_own", F.last("_hit", ignorenulls=True).over(
+            upto_here.partitionBy("_k", "_b").orderBy("_t", "_kind")))
+        .filter(F.col("_kind") == 1)
+        .select("_k", "_t", "_b", "_own")
+    )
+
+    # Latest observation of any earlier bucket: probe buckets sort before the
+    # observation summary of the same bucket, so only earlier buckets count.
+    bucket_last = obs.groupBy("_k", "_b").agg(F.max(F.struct(F.col("_t").alias("t"), F.col("_v").alias("v"))).alias("_hit"))
+    carried = (
+        bucket_last.select("_k", "_b", "_hit", F.lit(1).alias("_kind"))
+        .unionByName(probes.select("_k", "_b").distinct().select(
+            "_k", "_b", F.lit(None).cast(_hit_type(obs)).alias("_hit"), F.lit(0).alias("_kind")))
+        .withColumn("_prior", F.last("_hit", ignorenulls=True).over(
+            upto_here.partitionBy("_k").orderBy("_b", "_kind")))
+        .filter(F.col("_kind") == 0)
+        .select("_k", "_b", "_prior")
+    )
+
+    answers = in_bucket.join(carried, ["_k", "_b"], "left").select(
+        F.col("_k").alias(key), F.col("_t").alias(fact_time),
+        F.coalesce(F.col("_own"), F.col("_prior")).alias("_answer"),
+    ).select(key, fact_time, F.col("_answer.t").alias(out_time), F.col("_answer.v").alias(out_value))
+    return join_lookup(fact, answers, [key, fact_time], "left", max_broadcast_rows)
+
+
+def _hit_type(obs: DataFrame) -> str:
+    """DDL type of the ``(t, v)`` struct an as-of probe carries."""
+    return f"struct<t:{obs.schema['_t'].dataType.simpleString()},v:{obs.schema['_v'].dataType.simpleString()}>"

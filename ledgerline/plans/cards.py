@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions.numbers import double_or_null, exact, exact_ratio, finite, parse_double, parse_long, round_half_away
 from ledgerline.operators.aggregates import ordered_list
 from ledgerline.operators.filters import fail_unless
-from ledgerline.operators.joins import best_per_key, join_lookup, lookup_with_default, windowed_lookup_join
+from ledgerline.operators.joins import asof_lookup_join, best_per_key, join_lookup, lookup_with_default, windowed_lookup_join
 from ledgerline.operators.reports import first_n
 from ledgerline.operators.windows import sliding_window_aggregate
 from ledgerline.plans.common import materialize
@@ -325,6 +325,33 @@ def hourly_risk_enrichment(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def risk_feed_asof_enrichment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each transaction with the latest feed score of its category observed at or before its event time.
+
+    Unlike the hourly lookup, an observation from any earlier hour still
+    applies until a newer one arrives.  ``risk_observed_at`` is the instant
+    of the applied observation; a transaction with no earlier observation
+    scores 0.50 and has no instant.
+    """
+    tx = card_transactions(spark, tables_dir)
+    feed = read_table(spark, tables_dir, "risk_feed")
+    joined = asof_lookup_join(
+        tx, feed, "merchant_category", "event_ts", "observed_at", "risk_score",
+        out_time="risk_observed_at", out_value="asof_risk_score",
+    )
+    return joined.select(
+        "file", "line_no", "transaction_id", "cardholder_id", "event_ts", "merchant_category", "amount",
+        "risk_observed_at", F.coalesce(F.col("asof_risk_score"), F.lit(DEFAULT_RISK)).alias("asof_risk_score"),
+    )
+
+
+def duplicate_card_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Card data lines delivered more than once, with their count and first position."""
+    from ledgerline.operators.dedupe import repeated_lines
+
+    return repeated_lines(read_fact_lines(spark, tables_dir, "card_lines"), CARD_HEADERS)
+
+
 def cardholder_hourly_risk_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per cardholder, spend, mean hour-specific risk and how many rows got the default."""
     rows = hourly_enriched(spark, tables_dir)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from ledgerline.plans.sql_common import as_double, as_exact, as_long, label, records, round_ratio, window_start
+from ledgerline.plans.sql_common import as_double, as_exact, as_long, label, records, round_ratio, trim, window_start
 
 _R = "(((transaction_id % 60) + 60) % 60)"
 
@@ -125,3 +125,18 @@ SELECT hour_start AS window_start, map_from_entries(list({{'k': merchant_categor
 FROM (SELECT {window_start('observed_at', 3600)} AS hour_start, merchant_category, max(risk_score) AS score
       FROM risk_feed WHERE risk_score IS NOT NULL GROUP BY 1, 2)
 GROUP BY hour_start"""
+
+RISK_FEED_ASOF_ENRICHMENT_SQL = f"""
+SELECT t.file, t.line_no, t.transaction_id, t.cardholder_id, t.event_ts, t.merchant_category, t.amount,
+       f.observed_at AS risk_observed_at, coalesce(f.score, 0.5) AS asof_risk_score
+FROM ({CARD_TRANSACTIONS}) t
+ASOF LEFT JOIN (SELECT merchant_category, observed_at, max(risk_score) AS score
+                FROM risk_feed WHERE risk_score IS NOT NULL GROUP BY 1, 2) f
+ON t.merchant_category = f.merchant_category AND t.event_ts >= f.observed_at"""
+
+DUPLICATE_CARD_LINES_SQL = f"""
+SELECT t AS line, count(*) AS copies,
+       min({{'f': file, 'l': line_no}}).f AS first_file, min({{'f': file, 'l': line_no}}).l AS first_line_no
+FROM (SELECT file, line_no, {trim("coalesce(line, '')")} AS t FROM card_lines)
+WHERE t <> '' AND NOT starts_with(t, 'transaction_id')
+GROUP BY t HAVING count(*) > 1"""

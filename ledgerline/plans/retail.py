@@ -153,6 +153,23 @@ def customer_retail_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def customer_monthly_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per customer and calendar month, valid purchases and spend.
+
+    Count and sum aggregate partially before the shuffle, so a customer
+    holding a large share of the sales still leaves each task one partial
+    row per customer and month.
+    """
+    sales = usable_sales(spark, tables_dir)
+    d = F.col("sale_date")
+    return sales.groupBy(
+        "customer_id", F.year(d).cast("int").alias("year"), F.date_format(d, "MM").alias("month"),
+    ).agg(
+        F.count("*").alias("purchases"),
+        round_half_away(F.sum(exact(F.col("amount"))), 2).alias("total_amount"),
+    )
+
+
 def retail_revenue_per_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Total valid revenue and sale count per product category over all dates."""
     sales = usable_sales(spark, tables_dir)

@@ -49,3 +49,8 @@ FROM ({_USABLE}) GROUP BY customer_id"""
 RETAIL_REVENUE_PER_CATEGORY_SQL = f"""
 SELECT product_category, count(*) AS sales, CAST(round(sum(amount_exact), 2) AS DOUBLE) AS total_amount
 FROM ({_USABLE}) GROUP BY product_category"""
+
+CUSTOMER_MONTHLY_SPEND_SQL = f"""
+SELECT customer_id, CAST(year(sale_date) AS INTEGER) AS year, strftime(sale_date, '%m') AS month,
+       count(*) AS purchases, CAST(round(sum(amount_exact), 2) AS DOUBLE) AS total_amount
+FROM ({_USABLE}) GROUP BY ALL"""
