@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerline.session import scratch_root
+
 # Lookups up to this many rows are shipped to every task.
 BROADCAST_ROW_LIMIT = 2_000_000
 
@@ -124,8 +126,8 @@ def asof_lookup_join(
     key and bucket), else the latest observation of an earlier bucket (a
     running last-value over the per-bucket summaries, one row per key and
     bucket).  A busy key is thus spread over all of its buckets.  The
-    answers, one per probe, are joined back to the fact rows; rows without
-    an earlier observation get nulls.
+    answers, one per probe, are checkpointed and joined back to the fact
+    rows; rows without an earlier observation get nulls.  Batch input only.
     """
     obs = (
         observations.filter(F.col(value).isNotNull() & F.col(observed_time).isNotNull())
@@ -168,6 +170,10 @@ def asof_lookup_join(
         F.col("_k").alias(key), F.col("_t").alias(fact_time),
         F.coalesce(F.col("_own"), F.col("_prior")).alias("_answer"),
     ).select(key, fact_time, F.col("_answer.t").alias(out_time), F.col("_answer.v").alias(out_value))
+    # Written once to the shared checkpoint folder: the size check then reads
+    # the stored answers instead of recomputing them from the fact rows.
+    scratch_root(answers.sparkSession)
+    answers = answers.checkpoint(eager=True)
     return join_lookup(fact, answers, [key, fact_time], "left", max_broadcast_rows)
 
 
