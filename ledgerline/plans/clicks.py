@@ -20,7 +20,7 @@ from ledgerline.operators.joins import join_lookup, size_checked_broadcast
 from ledgerline.operators.reports import first_n
 from ledgerline.operators.windows import assign_sessions, sliding_window_aggregate, with_window_labels
 from ledgerline.plans.common import materialize
-from ledgerline.session import use_utc
+from ledgerline.session import scratch_root, use_utc
 from ledgerline.sources.lines import read_fact_lines
 from ledgerline.sources.records import field, n_fields, split_records
 
@@ -418,9 +418,14 @@ def newest_before_each_file(events: DataFrame, block: str = "1 day") -> DataFram
     computed without a single global partition: files are grouped into
     blocks of landing time, a running maximum runs inside each block, and
     only one row per block goes through the serial prefix over blocks.
+    Batch input only.
     """
     per_file = events.groupBy("file", "landed_at").agg(F.max("event_ts").alias("_newest"))
     per_file = per_file.withColumn("_block", F.window("landed_at", block).start)
+    # One row per file, stored once in the shared checkpoint folder so the
+    # size checks below read it instead of re-reading every event.
+    scratch_root(events.sparkSession)
+    per_file = per_file.checkpoint(eager=True)
     inside = Window.partitionBy("_block").orderBy("landed_at", "file").rowsBetween(Window.unboundedPreceding, -1)
     per_file = per_file.withColumn("_within", F.max("_newest").over(inside))
     blocks = per_file.groupBy("_block").agg(F.max("_newest").alias("_block_newest"))
