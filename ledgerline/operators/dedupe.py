@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.text import starts_with_any, strip_ws
 from ledgerline.operators.joins import size_checked_broadcast
+from ledgerline.session import scratch_root
 
 
 def repeated_lines(lines: DataFrame, header_prefixes: tuple[str, ...], line_col: str = "line") -> DataFrame:
@@ -22,6 +23,10 @@ def repeated_lines(lines: DataFrame, header_prefixes: tuple[str, ...], line_col:
         (F.col("_text") != "") & ~starts_with_any(F.col("_text"), header_prefixes)
     ).withColumn("_h", F.xxhash64("_text"))
     repeated_hashes = data.groupBy("_h").agg(F.count("*").alias("_n")).filter(F.col("_n") > 1).select("_h")
+    # Stored once in the shared checkpoint folder, so the size check and the
+    # join read it instead of hashing every line again.
+    scratch_root(lines.sparkSession)
+    repeated_hashes = repeated_hashes.checkpoint(eager=True)
     candidates = data.join(size_checked_broadcast(repeated_hashes), "_h", "left_semi")
     grouped = candidates.groupBy("_text").agg(
         F.count("*").alias("copies"), F.min(F.struct("file", "line_no")).alias("_first")
