@@ -12,23 +12,22 @@ from __future__ import annotations
 import base64
 import hashlib
 import heapq
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import duckdb
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import regex
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Words by far most often begin with a letter, so that case is tried first; no other can match there.
 PATTERN = r""" ?\p{L}+|'(?:[stmd]|re|ve|ll)| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-WORDS_PER_QUERY = 50_000
-WORDS_PER_SLAB = 1_000_000
-TOKENS_PER_QUERY = 2_000_000
+WORDS_PER_QUERY = 20_000
+TOKENS_PER_QUERY = 250_000
 REMEMBERED_WORDS = 400_000
+SLICE_BYTES = 1 << 22
 # The recursive query keeps every step, which for one word grows with the
 # square of its length; longer words are merged by a heap instead.
 LONGEST_QUERIED = 200
@@ -96,7 +95,7 @@ class Codec:
             if t[:i] in ranks and t[i:] in ranks
         ]
         first, second, merged = np.array(pairs, np.int32).reshape(-1, 3).T
-        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "400MB"})
+        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "200MB"})
         tables = {
             "merges": pa.table({"first": first, "second": second, "merged": merged}),
             # Each byte is kept as the character of the same number, since text can be joined in order.
@@ -117,17 +116,11 @@ class Codec:
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Token ids of each text; each distinct word is merged once."""
-        encoded: list[np.ndarray] = []
-        waiting: list[np.ndarray] = []
-        count = 0
+        numbers = []
         for text in texts:
             words = self.split(text)
-            waiting.append(np.fromiter(map(self.words.__getitem__, words), np.int64, len(words)))
-            count += len(words)
-            if count >= WORDS_PER_SLAB:
-                encoded += self._ids_of(waiting)
-                waiting, count = [], 0
-        return encoded + self._ids_of(waiting)
+            numbers.append(np.fromiter(map(self.words.__getitem__, words), np.int64, len(words)))
+        return self._ids_of(numbers)
 
     def _ids_of(self, texts: list[np.ndarray]) -> list[np.ndarray]:
         """Ids of texts given as word numbers, once the new words among them are merged."""
@@ -216,42 +209,56 @@ def _codec(ranks: tuple[tuple[bytes, int], ...]) -> Codec:
 
 
 class Tokenizer:
-    """Spark columns that encode and decode with the rank table at ``path``.
+    """Encodes and decodes tables of documents with the rank table at ``path``.
 
     The table is read by Spark's driver and broadcast; it has a fixed size.
+    Rows pass through in slices of about ``SLICE_BYTES``, so that a task needs
+    little memory beside its longest text.  Null texts count as empty; null ids
+    and repeated rows stay as they are, and other columns are ignored.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.shared = spark.sparkContext.broadcast(tuple(read_ranks(path).items()))
 
-    def encode(self, text: Column) -> Column:
-        """Array of token ids of a whole text, without special tokens; null counts as empty."""
-        shared = self.shared
-
-        @F.pandas_udf("array<int>")
-        def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-            for texts in batches:
-                yield pd.Series(_codec(shared.value).encode(list(texts)), dtype=object)
+    def encode(self, docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+        """``doc_id`` and ``ids``, the tokens of each whole text without special tokens."""
+        rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(text_col, F.lit("")).alias("text"))
+        return self._map(rows, lambda codec, texts: {"ids": codec.encode(texts)}, "ids array<int>")
+
+    def decode(self, encoded: DataFrame) -> DataFrame:
+        """``doc_id`` and ``data``, the bytes that the ``ids`` of each row stand for."""
+        rows = encoded.select("doc_id", F.coalesce("ids", F.array().cast("array<int>")).alias("ids"))
+        return self._map(
+            rows, lambda codec, ids: {"data": codec.decode([np.array(x, np.int32) for x in ids])}, "data binary"
+        )
+
+    def round_trip(self, docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+        """Encode and decode in one pass and keep only digests.
+
+        Returns ``doc_id``, ``n_tokens``, ``ids_sha256`` (ids as little-endian
+        unsigned 32-bit integers) and ``decoded_sha256``.
+        """
+
+        def digests(codec: Codec, texts: list[str]) -> dict[str, list]:
+            ids = codec.encode(texts)
+            return {
+                "n_tokens": [len(x) for x in ids],
+                "ids_sha256": [hashlib.sha256(x.astype("<u4").tobytes()).hexdigest() for x in ids],
+                "decoded_sha256": [hashlib.sha256(x).hexdigest() for x in codec.decode(ids)],
+            }
 
-        return ids(F.coalesce(text, F.lit("")))
+        rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(text_col, F.lit("")).alias("text"))
+        return self._map(rows, digests, "n_tokens long, ids_sha256 string, decoded_sha256 string")
 
-    def decode(self, ids: Column) -> Column:
-        """The bytes that token ids stand for; null counts as no ids."""
+    def _map(self, rows: DataFrame, work: Callable[[Codec, list], dict[str, list]], columns: str) -> DataFrame:
         shared = self.shared
 
-        @F.pandas_udf("binary")
-        def data(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-            for tokens in batches:
-                yield pd.Series(_codec(shared.value).decode(list(tokens)), dtype=object)
-
-        return data(F.coalesce(ids, F.array().cast("array<int>")))
-
-
-def ids_digest(ids: Column) -> Column:
-    """SHA-256 of ids as little-endian unsigned 32-bit integers."""
-
-    @F.pandas_udf("string")
-    def digest(tokens: pd.Series) -> pd.Series:
-        return tokens.map(lambda x: hashlib.sha256(np.asarray(x, "<u4").tobytes()).hexdigest())
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            codec = _codec(shared.value)
+            for batch in batches:
+                step = max(1, len(batch) * SLICE_BYTES // max(batch.nbytes, 1))
+                for start in range(0, len(batch), step):
+                    part = batch.slice(start, step)
+                    yield pa.record_batch({"doc_id": part.column(0)} | work(codec, part.column(1).to_pylist()))
 
-    return digest(ids)
+        return rows.mapInArrow(run, f"doc_id long, {columns}")

@@ -146,20 +146,23 @@ def fit_quality(
 ) -> ByteConvNet:
     """Fit the network on a bounded sample of labelled texts.
 
-    The sample holds the ``sample_rows`` rows with the smallest hashed ids and,
-    of a longer text, ``sample_bytes`` from its middle, so that the driver
-    needs about 50 MB at any input size.  Rows with a null label or text are
-    left out.  Without both labels the network stays untrained and returns
+    The sample holds about ``sample_rows`` rows, those with the smallest hashed
+    ids, and of a longer text ``sample_bytes`` from its middle, so that the
+    driver needs about 50 MB at any input size.  Rows with a null label or text
+    are left out.  Without both labels the network stays untrained and returns
     the only label it has seen, or 0.5.
     """
     data = F.col(text_col).cast("binary")
     middle = F.greatest(F.lit(1), F.floor((F.octet_length(data) - sample_bytes) / 2) + 1).cast("int")
-    known = labelled.where(F.col(label_col).isin(0, 1) & F.col(text_col).isNotNull()).select(
-        F.xxhash64(id_col).alias("draw"),
+    known = labelled.where(F.col(label_col).isin(0, 1))
+    draw = F.pmod(F.xxhash64(id_col), F.lit(1 << 40))
+    drawn = known.where(draw < int((1 << 40) * min(1, sample_rows / max(known.count(), 1))))
+    rows = drawn.where(F.col(text_col).isNotNull()).select(
+        draw.alias("draw"),
         F.col(label_col).cast("int").alias("label"),
         F.substring(data, middle, F.lit(sample_bytes)).alias("text"),
-    )
-    rows = known.orderBy("draw", "text", "label").limit(sample_rows).collect()
+    ).collect()
+    rows.sort(key=lambda r: (r.draw, r.text, r.label))
     labels = np.array([r.label for r in rows], np.float32)
     if len(set(labels.tolist())) < 2:
         net = ByteConvNet.start(0)

@@ -110,9 +110,4 @@ def document_tokens(spark: SparkSession, tables_dir: str, vocabulary: str | None
 def token_digests(spark: SparkSession, docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
     """:func:`document_tokens` for given documents."""
     path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
-    tokenizer = bpe.Tokenizer(spark, path)
-    encoded = docs.select("doc_id", tokenizer.encode(F.col("text")).alias("ids"))
-    return encoded.select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"), bpe.ids_digest(F.col("ids")).alias("ids_sha256"),
-        F.sha2(tokenizer.decode(F.col("ids")), 256).alias("decoded_sha256"),
-    )
+    return bpe.Tokenizer(spark, path).round_trip(docs)
