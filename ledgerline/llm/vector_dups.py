@@ -24,6 +24,7 @@ from ledgerline.llm.scratch import Scratch
 RADII = (0.25, 0.125, 0.0625)
 TILE = 512
 SLACK = 1e-9
+BLOCK = ["ids", "units", "covers"]
 
 
 @dataclass
@@ -64,8 +65,8 @@ def distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(squares, 0))
 
 
-def cover_tree(points: np.ndarray) -> list[Level]:
-    """Nested covers of unit vectors; the last level holds the single vectors."""
+def nested_covers(points: np.ndarray) -> np.ndarray:
+    """The node of every unit vector on each level, one row per radius."""
     nodes = [cover(points, RADII[0])]
     for radius in RADII[1:]:
         finer, used = np.zeros(len(points), int), 0
@@ -74,8 +75,12 @@ def cover_tree(points: np.ndarray) -> list[Level]:
             finer[members] = own + used
             used += own.max() + 1
         nodes.append(finer)
-    nodes.append(np.arange(len(points)))
-    levels = []
+    return np.array(nodes, np.int32)
+
+
+def cover_tree(points: np.ndarray, covers: np.ndarray) -> list[Level]:
+    """Levels of a cover tree from its nested covers; the last level holds the single vectors."""
+    nodes, levels = [*covers, np.arange(len(points))], []
     for depth, node in enumerate(nodes):
         order = np.argsort(node, kind="stable")
         starts = np.searchsorted(node[order], np.arange(node.max() + 2))
@@ -106,21 +111,26 @@ def _products(left: np.ndarray, left_starts: np.ndarray, right: np.ndarray, righ
 
 
 def linked_vectors(
-    first: np.ndarray, second: np.ndarray, cosine: float
+    first: np.ndarray, first_covers: np.ndarray, second: np.ndarray, second_covers: np.ndarray, cosine: float
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Dual traversal of two blocks of unit vectors.
 
     Returns how many vectors of ``second`` each vector of ``first`` links with,
     the reverse, and a component number for all vectors of both blocks.
     """
-    trees = cover_tree(first), cover_tree(second)
+    trees = cover_tree(first, first_covers), cover_tree(second, second_covers)
     reach = np.sqrt(2 - 2 * cosine)
     counts = np.zeros(len(first), np.int64), np.zeros(len(second), np.int64)
     labels = np.arange(len(first) + len(second))
     top = trees[0][0], trees[1][0]
-    for start in range(0, len(top[0].centres), TILE):
-        apart = distances(top[0].centres[start : start + TILE], top[1].centres)
-        a, b = np.nonzero(apart <= reach + SLACK + top[0].radii[start : start + TILE, None] + top[1].radii)
+    # One product gives all squared distances; the widest nodes bound the first choice of pairs.
+    ones = [np.ones(len(level.centres)) for level in top]
+    squares = [(level.centres**2).sum(1) for level in top]
+    rows = np.column_stack([top[0].centres, squares[0], ones[0]])
+    columns = np.column_stack([-2 * top[1].centres, ones[1], squares[1]]).T
+    widest = (reach + SLACK + top[0].radii.max() + top[1].radii.max()) ** 2 + SLACK
+    for start in range(0, len(rows), TILE):
+        a, b = np.nonzero(rows[start : start + TILE] @ columns <= widest)
         a += start
         for depth, (one, two) in enumerate(zip(*trees, strict=True)):
             if depth == len(RADII):
@@ -199,15 +209,15 @@ def vector_groups(
     dealt = dealt.withColumn("block", F.pmod(F.xxhash64("vec_id"), "blocks").cast("int"))
     blocks = scratch.store(
         dealt.groupBy("length", "blocks", "block").applyInArrow(
-            _pack, "length int, blocks int, block int, ids binary, units binary"
+            _pack, "length int, blocks int, block int, ids binary, units binary, covers binary"
         ),
         "blocks",
     )
     ahead = blocks.withColumn("other", F.explode(F.sequence("block", F.col("blocks") - 1)))
     others = blocks.select(
-        "length", F.col("block").alias("other"), F.col("ids").alias("other_ids"), F.col("units").alias("other_units")
+        "length", F.col("block").alias("other"), *(F.col(c).alias(f"other_{c}") for c in BLOCK)
     )
-    met = ahead.join(others, ["length", "other"]).select("length", "ids", "units", "other_ids", "other_units")
+    met = ahead.join(others, ["length", "other"]).select("length", *BLOCK, *(f"other_{c}" for c in BLOCK))
     links = scratch.store(met.mapInArrow(_links(cosine), "vec_id long, n long, root long"), "links")
     components = connected_components(links.select(F.col("vec_id").alias("a"), F.col("root").alias("b")), scratch)
     counted = links.groupBy("vec_id").agg(F.sum("n").alias("n_links"))
@@ -222,24 +232,27 @@ def vector_groups(
 
 
 def _pack(block: pa.Table) -> pa.Table:
-    """One row with the ids and unit vectors of a block."""
+    """One row with the ids, unit vectors and nested covers of a block."""
     block = block.sort_by("vec_id")
     numbers = block["numbers"].combine_chunks().flatten().to_numpy(zero_copy_only=False)
     units = numbers.reshape(len(block), -1) / block["norm"].to_numpy()[:, None]
     keys = {k: block[k][:1] for k in ("length", "blocks", "block")}
-    return pa.table(keys | {"ids": [block["vec_id"].to_numpy().tobytes()], "units": [units.tobytes()]})
+    data = block["vec_id"].to_numpy(), units, nested_covers(units)
+    return pa.table(keys | {name: [x.tobytes()] for name, x in zip(BLOCK, data, strict=True)})
+
+
+def _unpack(length: int, ids: bytes, units: bytes, covers: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    vectors = np.frombuffer(units).reshape(-1, length)
+    return np.frombuffer(ids, np.int64), vectors, np.frombuffer(covers, np.int32).reshape(-1, len(vectors))
 
 
 def _links(cosine: float):
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for length, *data in zip(*(column.to_pylist() for column in batch.columns), strict=True):
-                ids, other_ids = np.frombuffer(data[0], np.int64), np.frombuffer(data[2], np.int64)
-                units = np.frombuffer(data[1]).reshape(-1, length)
-                same = data[0] == data[2]
-                counts, reverse, labels = linked_vectors(
-                    units, units if same else np.frombuffer(data[3]).reshape(-1, length), cosine
-                )
+                (ids, *one), (other_ids, *two) = _unpack(length, *data[:3]), _unpack(length, *data[3:])
+                same = data[0] == data[3]
+                counts, reverse, labels = linked_vectors(*one, *two, cosine)
                 everyone = np.concatenate([ids, other_ids])
                 if same:
                     counts, reverse = counts - 1, np.zeros_like(reverse)
