@@ -87,8 +87,10 @@ class LanguageModel:
 
     def predict(self, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
         """The likeliest language of each whole text and its posterior probability."""
+        if not self.languages:
+            return [UNDETERMINED] * len(texts), np.zeros(len(texts))
         known = [t or "" for t in texts]
-        sums = np.zeros((len(texts), max(len(self.languages), 1)))
+        sums = np.zeros((len(texts), len(self.languages)))
         lettered = np.zeros(len(texts), bool)
         for letters, starts, owners in _slabs(known):
             np.logical_or.at(lettered, owners, np.add.reduceat(letters != SPACE, starts) > 0)
@@ -98,8 +100,6 @@ class LanguageModel:
                 if full.any():
                     scores = np.add.reduceat(self.log_probability[buckets], begins[full], axis=0)
                     np.add.at(sums, owners[full], scores)
-        if not self.languages:
-            return [UNDETERMINED] * len(texts), np.zeros(len(texts))
         sums += self.log_prior
         best = sums.argmax(axis=1)
         share = 1 / np.exp(sums - sums.max(axis=1, keepdims=True)).sum(axis=1)
