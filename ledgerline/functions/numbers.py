@@ -20,8 +20,11 @@ DECIMAL_PATTERN = r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?$"
 
 MAX_DOUBLE = 1.7976931348623157e308
 
-# Exact type used for sums and means of money and scores.
-EXACT = "decimal(38,10)"
+# Sums keep three parts, so that no finite value is lost or rounded early: values
+# below 1e9 with 18 decimal places, those below 1e18 with 8 (all that a double of
+# this size has), and larger ones as doubles, which no longer resolve cents.
+FINE, FINE_LIMIT = "decimal(38,18)", 1e9
+COARSE, COARSE_LIMIT = "decimal(38,8)", 1e18
 
 
 def parse_long(text: Column) -> Column:
@@ -48,45 +51,42 @@ def finite(value: Column) -> Column:
     return F.when(F.abs(value) <= MAX_DOUBLE, value)
 
 
-def parse_exact(text: Column) -> Column:
-    """Decimal or exponent text as an exact decimal; NULL when malformed."""
-    return F.when(text.rlike(DECIMAL_PATTERN), text.try_cast(EXACT))
-
-
-def exact(value: Column) -> Column:
-    """A double as an exact decimal of its shortest decimal representation."""
-    return value.try_cast(EXACT)
+def exact_sum(value: Column) -> Column:
+    """Sum of a double column in exact parts (an aggregate); see :func:`rounded_total`."""
+    size = F.abs(value)
+    return F.struct(
+        F.sum(F.when(size < FINE_LIMIT, value).cast(FINE)).alias("fine"),
+        F.sum(F.when((size >= FINE_LIMIT) & (size < COARSE_LIMIT), value).cast(COARSE)).alias("coarse"),
+        F.sum(F.when(size >= COARSE_LIMIT, value)).alias("large"),
+    )
 
 
-def round_half_away(value: Column, places: int = 2) -> Column:
-    """Round a decimal half away from zero and return a double."""
-    return F.round(value, places).cast("double")
+def merged_sum(name: str) -> Column:
+    """Sum of the column ``name`` of exact sums (an aggregate)."""
+    return F.struct(*(F.sum(f"{name}.{part}").alias(part) for part in ("fine", "coarse", "large")))
 
 
-def exact_sum(value: Column) -> Column:
-    """Sum of a double column computed exactly in decimal (an aggregate)."""
-    return F.sum(exact(value))
+def rounded_total(total: Column, places: int = 2) -> Column:
+    """An exact sum rounded half away from zero, as a double."""
+    coarse = F.coalesce(total["coarse"], F.lit(0)) + F.coalesce(total["fine"].cast(COARSE), F.lit(0))
+    rounded = F.round(coarse, places).cast("double") + F.coalesce(total["large"], F.lit(0.0))
+    return F.when(_only_fine(total), F.round(total["fine"], places).cast("double")).otherwise(rounded)
 
 
-def exact_ratio(total: Column, count: Column) -> Column:
-    """``total / count`` for an exact decimal total, carried to 18 decimal places.
+def rounded_ratio(total: Column, count: Column, places: int = 2) -> Column:
+    """``total / count`` for an exact sum, rounded half away from zero, as a double.
 
-    With 18 places the quotient is rounded correctly to 2 or 3 places for any
-    group of fewer than 10^15 rows.
+    The quotient has 18 decimal places, so it is rounded correctly to 2 or 3
+    places for any group of fewer than 10^15 rows.
     """
-    return total.cast("decimal(38,18)") / count
+    mean = F.round(rounded_total(total, 8) / count, places)
+    return F.when(_only_fine(total), F.round(total["fine"] / count, places).cast("double")).otherwise(mean)
 
 
-def exact_mean(value: Column) -> Column:
-    """Mean of a double column computed from an exact decimal sum (an aggregate)."""
-    return exact_ratio(F.sum(exact(value)), F.count(value))
-
-
-def rounded_sum(value: Column, places: int = 2) -> Column:
-    """Exact sum rounded half away from zero, as a double (an aggregate)."""
-    return round_half_away(exact_sum(value), places)
+def rounded_mean(value: Column, places: int = 2) -> Column:
+    """Mean of a double column from its exact sum, rounded half away from zero (an aggregate)."""
+    return rounded_ratio(exact_sum(value), F.count(value), places)
 
 
-def rounded_mean(value: Column, places: int = 2) -> Column:
-    """Exact mean rounded half away from zero, as a double (an aggregate)."""
-    return round_half_away(exact_mean(value), places)
+def _only_fine(total: Column) -> Column:
+    return total["coarse"].isNull() & total["large"].isNull()

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.functions.numbers import exact, round_half_away
+from ledgerline.functions.numbers import exact_sum, rounded_total
 
 # Event types that put an item in a cart, and the type that buys.
 CART_TYPES = ("cart", "add_to_cart")
@@ -46,9 +46,9 @@ def cart_aggregates(
     cart = is_cart(et)
     cols = [
         F.count_if(cart).alias("cart_items_count"),
-        F.sum(F.when(cart, exact(F.col(price)))).alias("_cart_value"),
+        exact_sum(F.when(cart, F.col(price))).alias("_cart_value"),
         F.count_if(is_purchase(et)).alias("_purchases"),
-        F.sum(F.when(is_purchase(et), exact(F.col(price)))).alias("_purchase_value"),
+        exact_sum(F.when(is_purchase(et), F.col(price))).alias("_purchase_value"),
     ]
     if with_products:
         cols.append(F.sort_array(F.collect_set(F.when(cart, F.col(product)))).alias("abandoned_products"))
@@ -76,7 +76,7 @@ def grand_totals(df: DataFrame, value: str, count_alias: str, total_alias: str)
     """One row: the number of rows and the exact sum of ``value`` rounded to 2 places."""
     return df.agg(
         F.count("*").alias(count_alias),
-        F.coalesce(round_half_away(F.sum(exact(F.col(value))), 2), F.lit(0.0)).alias(total_alias),
+        F.coalesce(rounded_total(exact_sum(F.col(value)), 2), F.lit(0.0)).alias(total_alias),
     )
 
 

@@ -10,9 +10,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerline.functions.numbers import merged_sum
 from ledgerline.functions.times import bound_label
 
-_MERGE = {"sum": F.sum, "max": F.max, "min": F.min}
+_MERGE = {"sum": F.sum, "max": F.max, "min": F.min, "exact": merged_sum}
 
 
 def seconds(duration: int) -> str:
@@ -43,7 +44,7 @@ def sliding_window_aggregate(
     multiple of the slide and ``s <= t``.  Rows are first aggregated per key
     and slide slot (partial aggregates), and only those slot rows are fanned
     out to the ``size / slide`` windows covering the slot, then merged with
-    ``merge[name]`` (``sum``, ``max`` or ``min``).  Exact for any decomposable
+    ``merge[name]`` (``sum``, ``max``, ``min`` or, for exact sums, ``exact``).  Exact for any decomposable
     aggregate, and the fan-out costs slots rather than input rows.
 
     Returns ``keys``, ``window_start``, ``window_end`` and one column per partial.

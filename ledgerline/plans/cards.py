@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.functions.numbers import double_or_null, exact, exact_ratio, finite, parse_double, parse_long, round_half_away
+from ledgerline.functions.numbers import double_or_null, exact_sum, finite, parse_double, parse_long, rounded_ratio, rounded_total
 from ledgerline.operators.aggregates import ordered_list
 from ledgerline.operators.filters import fail_unless
 from ledgerline.operators.joins import asof_lookup_join, best_per_key, join_lookup, lookup_with_default, windowed_lookup_join
@@ -221,12 +221,12 @@ def rolling_summary(enriched: DataFrame) -> DataFrame:
         enriched, ["cardholder_id"], "event_ts", WINDOW_SIZE_SECONDS, WINDOW_SLIDE_SECONDS,
         {
             "_n": F.count("*"),
-            "_total": F.sum(exact(F.col("amount"))),
-            "_max": F.max(exact(F.col("amount"))),
-            "_risk": F.sum(exact(F.col("merchant_risk_score"))),
+            "_total": exact_sum(F.col("amount")),
+            "_max": F.max("amount"),
+            "_risk": exact_sum(F.col("merchant_risk_score")),
             "_fraud": F.sum("is_fraud"),
         },
-        {"_n": "sum", "_total": "sum", "_max": "max", "_risk": "sum", "_fraud": "sum"},
+        {"_n": "sum", "_total": "exact", "_max": "max", "_risk": "exact", "_fraud": "sum"},
     )
     return windows.select(
         "cardholder_id",
@@ -235,10 +235,10 @@ def rolling_summary(enriched: DataFrame) -> DataFrame:
         F.lit(WINDOW_SIZE_SECONDS // 3600).cast("int").alias("window_size_hours"),
         F.lit(WINDOW_SLIDE_SECONDS // 60).cast("int").alias("slide_period_minutes"),
         F.col("_n").alias("transaction_count"),
-        round_half_away(F.col("_total"), 2).alias("total_amount"),
-        round_half_away(exact_ratio(F.col("_total"), F.col("_n")), 2).alias("rolling_avg_amount"),
-        round_half_away(F.col("_max"), 2).alias("max_single_amount"),
-        round_half_away(exact_ratio(F.col("_risk"), F.col("_n")), 3).alias("avg_merchant_risk"),
+        rounded_total(F.col("_total"), 2).alias("total_amount"),
+        rounded_ratio(F.col("_total"), F.col("_n"), 2).alias("rolling_avg_amount"),
+        F.round("_max", 2).alias("max_single_amount"),
+        rounded_ratio(F.col("_risk"), F.col("_n"), 3).alias("avg_merchant_risk"),
         F.col("_fraud").cast("bigint").alias("fraud_events_in_window"),
     )
 
@@ -357,8 +357,8 @@ def cardholder_hourly_risk_summary(spark: SparkSession, tables_dir: str) -> Data
     rows = hourly_enriched(spark, tables_dir)
     return rows.groupBy("cardholder_id").agg(
         F.count("*").alias("transactions"),
-        round_half_away(F.sum(exact(F.col("amount"))), 2).alias("total_amount"),
-        round_half_away(exact_ratio(F.sum(exact(F.col("hourly_risk_score"))), F.count("*")), 3).alias("avg_hourly_risk"),
+        rounded_total(exact_sum(F.col("amount")), 2).alias("total_amount"),
+        rounded_ratio(exact_sum(F.col("hourly_risk_score")), F.count("*"), 3).alias("avg_hourly_risk"),
         F.count_if("defaulted").alias("defaulted"),
     )
 
@@ -380,7 +380,7 @@ def transactions_per_risk_tier(spark: SparkSession, tables_dir: str) -> DataFram
     rows = enriched_transactions(spark, tables_dir)
     return rows.groupBy("risk_tier").agg(
         F.count("*").alias("transactions"),
-        round_half_away(F.sum(exact(F.col("amount"))), 2).alias("total_amount"),
+        rounded_total(exact_sum(F.col("amount")), 2).alias("total_amount"),
         F.sum("is_fraud").alias("fraud_events"),
     )
 
@@ -391,7 +391,7 @@ def hourly_card_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tx.groupBy(F.window("event_ts", "1 hour").start.alias("window_start")).agg(
         F.count("*").alias("transactions"),
         F.count_distinct("cardholder_id").alias("cardholders"),
-        round_half_away(F.sum(exact(F.col("amount"))), 2).alias("total_amount"),
+        rounded_total(exact_sum(F.col("amount")), 2).alias("total_amount"),
         F.sum("is_fraud").alias("fraud_events"),
     )
 
@@ -401,7 +401,7 @@ def merchant_category_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = enriched_transactions(spark, tables_dir)
     return rows.groupBy("merchant_category").agg(
         F.count("*").alias("transactions"),
-        round_half_away(F.sum(exact(F.col("amount"))), 2).alias("total_amount"),
+        rounded_total(exact_sum(F.col("amount")), 2).alias("total_amount"),
         F.max("merchant_risk_score").alias("merchant_risk_score"),
         F.max("risk_tier").alias("risk_tier"),
     )
@@ -412,7 +412,7 @@ def cardholder_fraud_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = enriched_transactions(spark, tables_dir)
     return rows.groupBy("cardholder_id").agg(
         F.count("*").alias("transactions"),
-        round_half_away(F.sum(exact(F.col("amount"))), 2).alias("total_amount"),
+        rounded_total(exact_sum(F.col("amount")), 2).alias("total_amount"),
         F.sum("is_fraud").alias("fraud_events"),
         F.count_if(F.col("risk_tier") == "HIGH").alias("high_risk_transactions"),
         F.count_if(F.col("foreign_transaction") == 1).alias("foreign_transactions"),

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerline.functions.numbers import double_or_null, exact, finite, round_half_away
+from ledgerline.functions.numbers import double_or_null, exact_sum, finite, merged_sum, rounded_total
 from ledgerline.functions.times import parse_event_time
 from ledgerline.operators import aggregates as agg
 from ledgerline.operators.joins import join_lookup, size_checked_broadcast
@@ -139,7 +139,7 @@ def detect_abandoned_carts(events: DataFrame, window: str = WINDOW, with_sequenc
         "window_end",
         F.lit(minutes).cast("int").alias("window_duration_minutes"),
         "cart_items_count",
-        round_half_away(F.col("_cart_value"), 2).alias("total_abandoned_value"),
+        rounded_total(F.col("_cart_value"), 2).alias("total_abandoned_value"),
         "abandoned_products",
         *(["session_events_sequence"] if with_sequence else []),
     )
@@ -167,9 +167,9 @@ def converted_carts(spark: SparkSession, tables_dir: str) -> DataFrame:
         "user_id",
         F.col("w.start").alias("window_start"),
         "cart_items_count",
-        round_half_away(F.col("_cart_value"), 2).alias("cart_value"),
+        rounded_total(F.col("_cart_value"), 2).alias("cart_value"),
         F.col("_purchases").alias("purchases"),
-        round_half_away(F.col("_purchase_value"), 2).alias("purchase_value"),
+        rounded_total(F.col("_purchase_value"), 2).alias("purchase_value"),
     )
 
 
@@ -198,7 +198,7 @@ def abandoned_breakdown(events: DataFrame, by: str) -> DataFrame:
     relevant = events.filter(cart | agg.is_purchase(et))
     per = relevant.groupBy("user_id", F.window("event_ts", WINDOW).alias("window"), by).agg(
         F.count_if(cart).alias("cart_events"),
-        F.sum(F.when(cart, exact(F.col("price")))).alias("_value"),
+        exact_sum(F.when(cart, F.col("price"))).alias("_value"),
         F.count_if(agg.is_purchase(et)).alias("_purchases"),
     )
     per = per.withColumn("_window_purchases", F.sum("_purchases").over(Window.partitionBy("user_id", "window")))
@@ -209,7 +209,7 @@ def abandoned_cart_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per product of each abandoned cart, with its cart events and value."""
     per_product = abandoned_breakdown(click_events(spark, tables_dir), "product_id")
     return with_window_labels(per_product).select(
-        "user_id", "window_start", "product_id", "cart_events", round_half_away(F.col("_value"), 2).alias("value")
+        "user_id", "window_start", "product_id", "cart_events", rounded_total(F.col("_value"), 2).alias("value")
     )
 
 
@@ -231,7 +231,7 @@ def user_abandonment_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return carts.groupBy("user_id").agg(
         F.count("*").alias("abandoned_windows"),
         F.sum("cart_items_count").alias("cart_items"),
-        round_half_away(F.sum(exact(F.col("total_abandoned_value"))), 2).alias("total_value"),
+        rounded_total(exact_sum(F.col("total_abandoned_value")), 2).alias("total_value"),
         F.min("window_start").alias("first_window_start"),
     )
 
@@ -254,7 +254,7 @@ def abandoned_value_per_category(spark: SparkSession, tables_dir: str) -> DataFr
     per_category = abandoned_breakdown(click_events(spark, tables_dir), "category")
     return per_category.groupBy(F.to_date(F.col("window.start")).alias("day"), "category").agg(
         F.sum("cart_events").alias("cart_events"),
-        round_half_away(F.sum("_value"), 2).alias("abandoned_value"),
+        rounded_total(merged_sum("_value"), 2).alias("abandoned_value"),
     )
 
 
@@ -266,7 +266,7 @@ def daily_abandoned_carts(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     return agg.abandoned(grouped).select(
         "user_id", "day", "cart_items_count",
-        round_half_away(F.col("_cart_value"), 2).alias("total_abandoned_value"), "abandoned_products",
+        rounded_total(F.col("_cart_value"), 2).alias("total_abandoned_value"), "abandoned_products",
     )
 
 
@@ -305,7 +305,7 @@ def session_abandoned_carts(spark: SparkSession, tables_dir: str, gap_seconds: i
         "user_id", "session_start",
         (F.col("_last") + F.make_dt_interval(secs=F.lit(gap_seconds))).alias("session_end"),
         "cart_items_count",
-        round_half_away(F.col("_cart_value"), 2).alias("total_abandoned_value"),
+        rounded_total(F.col("_cart_value"), 2).alias("total_abandoned_value"),
         "abandoned_products",
     )
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.functions.numbers import double_or_null, exact, finite, round_half_away
+from ledgerline.functions.numbers import double_or_null, exact_sum, finite, rounded_total
 from ledgerline.operators.aggregates import grand_totals
 from ledgerline.operators.reports import first_n
 from ledgerline.plans.common import materialize
@@ -93,7 +93,7 @@ def monthly_sales(sales: DataFrame) -> DataFrame:
         F.year(d).cast("int").alias("year"),
         F.date_format(d, "MM").alias("month"),
         F.date_format(d, "MMMM").alias("month_name"),
-    ).agg(round_half_away(F.sum(exact(F.col("amount"))), 2).alias("total_amount"))
+    ).agg(rounded_total(exact_sum(F.col("amount")), 2).alias("total_amount"))
 
 
 def retail_monthly_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -147,7 +147,7 @@ def customer_retail_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
     sales = usable_sales(spark, tables_dir)
     return sales.groupBy("customer_id").agg(
         F.count("*").alias("purchases"),
-        round_half_away(F.sum(exact(F.col("amount"))), 2).alias("total_amount"),
+        rounded_total(exact_sum(F.col("amount")), 2).alias("total_amount"),
         F.min("sale_date").alias("first_date"),
         F.max("sale_date").alias("last_date"),
     )
@@ -166,7 +166,7 @@ def customer_monthly_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
         "customer_id", F.year(d).cast("int").alias("year"), F.date_format(d, "MM").alias("month"),
     ).agg(
         F.count("*").alias("purchases"),
-        round_half_away(F.sum(exact(F.col("amount"))), 2).alias("total_amount"),
+        rounded_total(exact_sum(F.col("amount")), 2).alias("total_amount"),
     )
 
 
@@ -174,5 +174,5 @@ def retail_revenue_per_category(spark: SparkSession, tables_dir: str) -> DataFra
     """Total valid revenue and sale count per product category over all dates."""
     sales = usable_sales(spark, tables_dir)
     return sales.groupBy("product_category").agg(
-        F.count("*").alias("sales"), round_half_away(F.sum(exact(F.col("amount"))), 2).alias("total_amount")
+        F.count("*").alias("sales"), rounded_total(exact_sum(F.col("amount")), 2).alias("total_amount")
     )

@@ -26,9 +26,8 @@ def read_fact_lines(spark: SparkSession, tables_dir: str, name: str) -> DataFram
 
     Parsing lines is CPU-bound.  When the scan yields fewer splits than the
     session has cores (a small file or one with few row groups), the lines are
-    spread round-robin over all cores first.  Inputs with at least as many
-    splits as cores, which is every large input, are returned unchanged and
-    never shuffled here.
+    spread round-robin over all cores first, at the cost of one shuffle of the
+    lines.  Inputs with at least as many splits as cores are returned unchanged.
     """
     return spread_lines(read_table(spark, tables_dir, name))
 

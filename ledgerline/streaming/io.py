@@ -27,12 +27,12 @@ JSON_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 def read_landed_lines(
     spark: SparkSession, landing: str, schema: str = LINE_SCHEMA, files_per_trigger: int = 1, fmt: str = "parquet"
 ) -> DataFrame:
-    """Stream the line files landing in ``landing``."""
+    """Stream the line files landing in ``landing``; no file is too old to be read."""
     return (
         spark.readStream.format(fmt)
         .schema(schema)
         .option("maxFilesPerTrigger", files_per_trigger)
-        .option("maxFileAge", "3650d")
+        .option("maxFileAge", "100000000d")
         .load(landing)
     )
 
@@ -111,15 +111,11 @@ def start_per_batch(
     return _start_with_conf(df, conf, writer.start)
 
 
-def await_done(query: StreamingQuery, timeout_seconds: int = 1800) -> None:
-    """Wait for an ``availableNow`` query to finish; raise on failure or timeout."""
-    finished = query.awaitTermination(timeout_seconds)
-    if not finished:
-        query.stop()
-        raise TimeoutError(f"streaming query {query.name or query.id} did not finish")
-    err = query.exception()
-    if err is not None:
-        raise RuntimeError(str(err))
+def await_done(query: StreamingQuery) -> None:
+    """Wait until a query ends, however long it runs; raise if it failed."""
+    query.awaitTermination()
+    if (error := query.exception()) is not None:
+        raise RuntimeError(str(error))
 
 
 def read_json_output(spark: SparkSession, output: str, schema: str) -> DataFrame:
