@@ -1,4 +1,4 @@
-"""Row filters with the two bad-row policies: drop the row, or fail the job."""
+"""Row filter that fails the job on a bad row."""
 
 from __future__ import annotations
 
@@ -6,11 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def keep_when(df: DataFrame, condition: Column) -> DataFrame:
-    """Keep rows where ``condition`` is true; NULL counts as false."""
-    return df.filter(F.coalesce(condition, F.lit(False)))
-
-
 def fail_unless(df: DataFrame, applies: Column, ok: Column, message: Column) -> DataFrame:
     """Keep rows where ``applies``; fail the job if such a row is not ``ok``.
 
@@ -22,10 +17,3 @@ def fail_unless(df: DataFrame, applies: Column, ok: Column, message: Column) ->
         F.coalesce(ok, F.lit(False)), F.lit(True)
     ).otherwise(F.raise_error(message))
     return df.filter(check)
-
-
-def all_not_null(*cols: Column) -> Column:
-    cond = F.lit(True)
-    for c in cols:
-        cond = cond & c.isNotNull()
-    return cond

@@ -400,12 +400,14 @@ def conversion_funnel_per_day(spark: SparkSession, tables_dir: str) -> DataFrame
     """Per UTC day, events and distinct viewers, carters and buyers."""
     events = click_events(spark, tables_dir)
     et = F.col("event_type")
-    u = F.col("user_id")
-    return events.groupBy(F.to_date("event_ts").alias("day")).agg(
-        F.count("*").alias("events"),
-        F.count_distinct(F.when(et == agg.VIEW_TYPE, u)).alias("viewers"),
-        F.count_distinct(F.when(agg.is_cart(et), u)).alias("carters"),
-        F.count_distinct(F.when(agg.is_purchase(et), u)).alias("buyers"),
+    steps = {"viewers": et == agg.VIEW_TYPE, "carters": agg.is_cart(et), "buyers": agg.is_purchase(et)}
+    # One row per day and user, so that no event is copied for the distinct counts.
+    users = events.groupBy(F.to_date("event_ts").alias("day"), "user_id").agg(
+        F.count("*").alias("events"), *(F.bool_or(took).alias(name) for name, took in steps.items())
+    )
+    return users.groupBy("day").agg(
+        F.sum("events").alias("events"),
+        *(F.count_if(F.col(name) & F.col("user_id").isNotNull()).alias(name) for name in steps),
     )
 
 
