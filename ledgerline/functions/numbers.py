@@ -25,6 +25,8 @@ MAX_DOUBLE = 1.7976931348623157e308
 # this size has), and larger ones as doubles, which no longer resolve cents.
 FINE, FINE_LIMIT = "decimal(38,18)", 1e9
 COARSE, COARSE_LIMIT = "decimal(38,8)", 1e18
+PARTS = ("fine", "coarse", "large")
+ROOM = {"fine": "decimal(37,18)", "coarse": "decimal(37,8)", "large": "double"}
 
 
 def parse_long(text: Column) -> Column:
@@ -51,19 +53,34 @@ def finite(value: Column) -> Column:
     return F.when(F.abs(value) <= MAX_DOUBLE, value)
 
 
+def exact_parts(value: Column) -> dict[str, Column]:
+    """A double as its exact part of a sum; the other parts are NULL."""
+    size = F.abs(value)
+    return {
+        "fine": F.when(size < FINE_LIMIT, value).cast(FINE),
+        "coarse": F.when((size >= FINE_LIMIT) & (size < COARSE_LIMIT), value).cast(COARSE),
+        "large": F.when(size >= COARSE_LIMIT, value),
+    }
+
+
 def exact_sum(value: Column) -> Column:
     """Sum of a double column in exact parts (an aggregate); see :func:`rounded_total`."""
-    size = F.abs(value)
-    return F.struct(
-        F.sum(F.when(size < FINE_LIMIT, value).cast(FINE)).alias("fine"),
-        F.sum(F.when((size >= FINE_LIMIT) & (size < COARSE_LIMIT), value).cast(COARSE)).alias("coarse"),
-        F.sum(F.when(size >= COARSE_LIMIT, value)).alias("large"),
-    )
+    return F.struct(*(F.sum(part).alias(name) for name, part in exact_parts(value).items()))
 
 
 def merged_sum(name: str) -> Column:
     """Sum of the column ``name`` of exact sums (an aggregate)."""
-    return F.struct(*(F.sum(f"{name}.{part}").alias(part) for part in ("fine", "coarse", "large")))
+    return F.struct(*(F.sum(f"{name}.{part}").alias(part) for part in PARTS))
+
+
+def added(a: Column, b: Column) -> Column:
+    """The sum of two exact sums."""
+    def plus(part: str) -> Column:
+        # One digit fewer in front leaves room for the carry, so no decimal place is lost.
+        x, y = (s[part].cast(ROOM[part]) for s in (a, b))
+        return F.coalesce(x + y, x, y).alias(part)
+
+    return F.struct(*map(plus, PARTS))
 
 
 def rounded_total(total: Column, places: int = 2) -> Column:

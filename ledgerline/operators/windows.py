@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.functions.numbers import merged_sum
+from ledgerline.functions.numbers import added, exact_parts, exact_sum, merged_sum
 from ledgerline.functions.times import bound_label
 
 _MERGE = {"sum": F.sum, "max": F.max, "min": F.min, "exact": merged_sum}
@@ -75,55 +75,67 @@ def sliding_window_aggregate(
     )
 
 
-def assign_sessions(
-    events: DataFrame,
-    key: str,
-    ts: str,
-    gap_seconds: int = 1800,
-    bucket_seconds: int = 300,
-    session_col: str = "session_id",
-) -> DataFrame:
+def merge_sessions(fragments: DataFrame, key: str, gap_seconds: int, session_col: str = "session_id") -> DataFrame:
     """Number gap-based sessions per ``key``; adds ``session_col`` (1, 2, ...).
 
-    A new session starts when an event comes ``gap_seconds`` or more after the
-    previous event of the same key; equal times stay together.
+    ``fragments`` has one row per key and window of ``gap_seconds`` that holds
+    events, with their ``first`` and ``last`` time.  Events in one such window
+    are less than the gap apart, so a fragment is never split, and a key has at
+    most one row per window of history however many events it has.  A session
+    starts when a fragment comes the gap or more after the previous one.
+    """
+    by_time = Window.partitionBy(key).orderBy("first")
+    pause = F.unix_micros("first") - F.unix_micros(F.lag("last").over(by_time))
+    starts = F.coalesce(pause >= gap_seconds * 1_000_000, F.lit(True)).cast("bigint")
+    return fragments.withColumn("_starts", starts).withColumn(session_col, F.sum("_starts").over(by_time)).drop("_starts")
+
+
+def trailing_totals(df: DataFrame, key: str, ts: str, value: str, span_seconds: int, bucket_seconds: int = 3600) -> DataFrame:
+    """Each row with the rows and the exact sum of ``value`` of its key in the last ``span_seconds``.
 
-    The work is split by time so that one very active key is spread over many
-    tasks: events are sessionized inside ``(key, time bucket)`` partitions,
-    then a per-bucket summary (one row per key and non-empty bucket) decides
-    whether a bucket's first session continues the previous bucket's last
-    one, and a running sum over that summary turns local numbers into
-    per-key session numbers.
+    Adds ``trailing_rows`` and ``trailing_sum``.  Times equal to the row's own
+    count, those exactly a span earlier do not.  The span reaches back over part
+    of the oldest time bucket, whole buckets, and part of the row's own bucket.
+    Whole buckets are summed beforehand, so one task holds only two buckets of a
+    key, not its history.  The input is read twice.
     """
-    gap_us = F.lit(gap_seconds * 1_000_000).cast("bigint")
-    bucket_us = F.lit(bucket_seconds * 1_000_000).cast("bigint")
-    t = F.unix_micros(F.col(ts))
-    ev = events.withColumn("_us", t).withColumn("_bucket", F.floor(F.col("_us") / bucket_us))
-    in_bucket = Window.partitionBy(key, "_bucket").orderBy("_us").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
+    if span_seconds % bucket_seconds:
+        raise ValueError("the span must be a multiple of the bucket")
+    reach = span_seconds // bucket_seconds
+    us = F.unix_micros(ts)
+    width = F.lit(bucket_seconds * 1_000_000).cast("bigint")
+    bucket, at = F.floor(us / width).cast("bigint"), F.pmod(us, width)
+    parts = exact_parts(F.col(value))
+
+    per_bucket = df.groupBy(F.col(key).alias("_key"), bucket.alias("_bucket")).agg(
+        F.count("*").alias("_n"), exact_sum(F.col(value)).alias("_sum")
     )
-    prev = F.lag("_us").over(Window.partitionBy(key, "_bucket").orderBy("_us"))
-    ev = ev.withColumn("_starts", F.coalesce(F.col("_us") - prev >= gap_us, F.lit(True)).cast("int"))
-    ev = ev.withColumn("_local", F.sum("_starts").over(in_bucket))
-
-    buckets = ev.groupBy(key, "_bucket").agg(
-        F.min("_us").alias("_first"), F.max("_us").alias("_last"), F.max("_local").alias("_n")
+    between = Window.partitionBy("_key").orderBy("_bucket").rangeBetween(1 - reach, -1)
+    whole = per_bucket.select(
+        "_key", "_bucket", F.lit(-1).cast("bigint").alias("_at"), F.lit(False).alias("_old"),
+        F.sum("_n").over(between).alias("_n"), *(F.sum(f"_sum.{p}").over(between).alias(p) for p in parts),
     )
-    by_bucket = Window.partitionBy(key).orderBy("_bucket")
-    buckets = buckets.withColumn(
-        "_joins", F.coalesce(F.col("_first") - F.lag("_last").over(by_bucket) < gap_us, F.lit(False)).cast("int")
+    # Every row counts in its own bucket and, until its time of day has passed, in the one a span later.
+    rows = df.select(
+        F.struct("*").alias("_row"), F.col(key).alias("_key"), bucket.alias("_first"), at.alias("_at"),
+        F.lit(1).cast("bigint").alias("_n"), *(c.alias(p) for p, c in parts.items()),
+        F.explode(F.array(F.lit(False), F.lit(True))).alias("_old"),
     )
-    buckets = buckets.withColumn(
-        "_before",
-        F.coalesce(
-            F.sum(F.col("_n") - F.col("_joins")).over(
-                by_bucket.rowsBetween(Window.unboundedPreceding, -1)
-            ),
-            F.lit(0),
-        ),
-    ).select(key, "_bucket", "_before", "_joins")
+    rows = rows.withColumn("_bucket", F.col("_first") + F.when(F.col("_old"), reach).otherwise(0)).withColumn(
+        "_row", F.when(~F.col("_old"), F.col("_row"))
+    )
+    here = Window.partitionBy("_key", "_bucket")
+    so_far = here.orderBy("_at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    still = here.orderBy(F.col("_at").desc()).rangeBetween(Window.unboundedPreceding, -1)
+
+    def total(name: str, old: bool) -> Column:
+        return F.sum(F.when(F.col("_old") == old, F.col(name))).over(still if old else so_far)
 
-    numbered = ev.join(buckets, [key, "_bucket"])
-    return numbered.withColumn(
-        session_col, (F.col("_before") + F.col("_local") - F.col("_joins")).cast("bigint")
-    ).drop("_us", "_bucket", "_starts", "_local", "_before", "_joins")
+    summed = rows.drop("_first").unionByName(whole, allowMissingColumns=True).select(
+        "_row",
+        (total("_n", False) + F.coalesce(total("_n", True), F.lit(0))).alias("trailing_rows"),
+        *(F.struct(*(total(p, old).alias(p) for p in parts)).alias(name) for name, old in (("_new", False), ("_left", True))),
+    )
+    return summed.where("_row IS NOT NULL").select(
+        "_row.*", "trailing_rows", added(F.col("_new"), F.col("_left")).alias("trailing_sum")
+    )

@@ -22,11 +22,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions.numbers import double_or_null, exact_sum, finite, parse_double, parse_long, rounded_ratio, rounded_total
+from ledgerline.functions.times import parse_event_time
 from ledgerline.operators.aggregates import ordered_list
 from ledgerline.operators.filters import fail_unless
 from ledgerline.operators.joins import asof_lookup_join, best_per_key, join_lookup, lookup_with_default, windowed_lookup_join
 from ledgerline.operators.reports import first_n
-from ledgerline.operators.windows import sliding_window_aggregate
+from ledgerline.operators.windows import sliding_window_aggregate, trailing_totals
 from ledgerline.plans.common import materialize
 from ledgerline.session import use_utc
 from ledgerline.sources.lines import read_fact_lines, read_table
@@ -35,6 +36,7 @@ from ledgerline.sources.records import field, n_fields, split_records
 CARD_HEADERS = ("transaction_id",)
 RISK_HEADERS = ("merchant_category",)
 CARD_MIN_FIELDS = 10
+FEED_MIN_FIELDS = 12
 RISK_MIN_FIELDS = 2
 
 # Derived timeline: base instant (2024-06-01 00:00:00 UTC) and the id mixers.
@@ -55,6 +57,7 @@ TRANSACTION_COLUMNS = [
     "foreign_transaction", "location_mismatch", "device_trust_score", "cardholder_age", "is_fraud",
     "cardholder_id", "event_ts",
 ]
+NUMBERED_COLUMNS = TRANSACTION_COLUMNS[:-2]
 ENRICHED_COLUMNS = [
     "file", "line_no", "transaction_id", "cardholder_id", "event_ts", "merchant_category",
     "amount", "is_fraud", "merchant_risk_score", "risk_tier",
@@ -87,6 +90,26 @@ def risk_tier(score: Column) -> Column:
 
 def parse_card_lines(lines: DataFrame) -> DataFrame:
     """Full-width transaction rows, typed; fails the job on any malformed number."""
+    tid = F.col("transaction_id")
+    return _checked_transactions(lines, CARD_MIN_FIELDS).select(
+        *NUMBERED_COLUMNS,
+        cardholder_of(tid).alias("cardholder_id"),
+        event_time_of(tid, F.col("transaction_hour")).alias("event_ts"),
+    )
+
+
+def parse_card_feed_lines(lines: DataFrame) -> DataFrame:
+    """As :func:`parse_card_lines`, for lines that end with a cardholder and an event time.
+
+    A malformed number fails the job; a row without a valid event time is dropped.
+    """
+    timed = _checked_transactions(lines, FEED_MIN_FIELDS, {"cardholder_id": 10, "_event_time": 11})
+    typed = materialize(timed, [*NUMBERED_COLUMNS, "cardholder_id"], [parse_event_time(F.col("_event_time")).alias("event_ts")])
+    return typed.where("event_ts IS NOT NULL")
+
+
+def _checked_transactions(lines: DataFrame, min_fields: int, texts: dict[str, int] = {}) -> DataFrame:
+    text_fields = {"merchant_category": 3, **texts}
     records = split_records(lines, CARD_HEADERS)
     texts = materialize(
         records,
@@ -94,12 +117,12 @@ def parse_card_lines(lines: DataFrame) -> DataFrame:
         [
             n_fields().alias("n_fields"),
             *[field(i).alias(f"_{n}") for n, i in {**INTEGER_FIELDS, **DECIMAL_FIELDS}.items()],
-            field(3).alias("merchant_category"),
+            *[field(i).alias(n) for n, i in text_fields.items()],
         ],
     )
     raw = materialize(
         texts,
-        ["file", "line_no", "n_fields", "merchant_category"],
+        ["file", "line_no", "n_fields", *text_fields],
         [
             *[parse_long(F.col(f"_{n}")).alias(n) for n in INTEGER_FIELDS],
             *[double_or_null(F.col(f"_{n}")).alias(f"_{n}") for n in DECIMAL_FIELDS],
@@ -108,24 +131,18 @@ def parse_card_lines(lines: DataFrame) -> DataFrame:
     parsed = raw.select(
         "file", "line_no", "n_fields", *INTEGER_FIELDS,
         *[finite(F.col(f"_{n}")).alias(n) for n in DECIMAL_FIELDS],
-        "merchant_category",
+        *text_fields,
     )
     numbers = [*INTEGER_FIELDS, *DECIMAL_FIELDS]
     ok = F.lit(True)
     for n in numbers:
         ok = ok & F.col(n).isNotNull()
-    checked = fail_unless(
+    return fail_unless(
         parsed,
-        F.col("n_fields") >= CARD_MIN_FIELDS,
+        F.col("n_fields") >= min_fields,
         ok,
         F.concat(F.lit("malformed number in card transaction line "), F.col("file"), F.lit(":"), F.col("line_no").cast("string")),
     )
-    tid = F.col("transaction_id")
-    return checked.select(
-        *[c for c in TRANSACTION_COLUMNS if c not in ("cardholder_id", "event_ts")],
-        cardholder_of(tid).alias("cardholder_id"),
-        event_time_of(tid, F.col("transaction_hour")).alias("event_ts"),
-    )
 
 
 def card_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -417,3 +434,15 @@ def cardholder_fraud_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count_if(F.col("risk_tier") == "HIGH").alias("high_risk_transactions"),
         F.count_if(F.col("foreign_transaction") == 1).alias("foreign_transactions"),
     )
+
+
+def card_velocity_24h(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each transaction with how often and for how much its cardholder paid in the last 24 hours."""
+    use_utc(spark)
+    rows = parse_card_feed_lines(read_fact_lines(spark, tables_dir, "card_feed_lines")).select(
+        "file", "line_no", "transaction_id", "cardholder_id", "event_ts", "amount", "is_fraud"
+    )
+    return trailing_totals(rows, "cardholder_id", "event_ts", "amount", 86_400).select(
+        *rows.columns, F.col("trailing_rows").alias("transactions_24h"),
+        rounded_total(F.col("trailing_sum"), 2).alias("amount_24h"),
+    )

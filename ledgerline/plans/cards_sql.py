@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from ledgerline.plans.sql_common import as_double, as_exact, as_long, label, records, round_ratio, trim, window_start
+from ledgerline.plans.sql_common import as_double, as_exact, as_long, event_time, label, records, round_ratio, trim, window_start
 
 _R = "(((transaction_id % 60) + 60) % 60)"
 
@@ -140,3 +140,18 @@ SELECT t AS line, count(*) AS copies,
 FROM (SELECT file, line_no, {trim("coalesce(line, '')")} AS t FROM card_lines)
 WHERE t <> '' AND NOT starts_with(t, 'transaction_id')
 GROUP BY t HAVING count(*) > 1"""
+
+_FEED = f"""
+SELECT * FROM (
+  SELECT file, line_no, {as_long('v[1]')} AS transaction_id, v[11] AS cardholder_id, {event_time('v[12]')} AS event_ts,
+         {as_double('v[2]')} AS amount, {as_exact('v[2]')} AS amount_exact, {as_long('v[10]')} AS is_fraud
+  FROM ({records('card_feed_lines', ('transaction_id',))}) WHERE n >= 12)
+WHERE event_ts IS NOT NULL"""
+
+CARD_VELOCITY_24H_SQL = f"""
+WITH feed AS (SELECT *, row_number() OVER () AS r FROM ({_FEED}))
+SELECT a.file, a.line_no, a.transaction_id, a.cardholder_id, a.event_ts, a.amount, a.is_fraud,
+       count(*) AS transactions_24h, CAST(round(sum(b.amount_exact), 2) AS DOUBLE) AS amount_24h
+FROM feed a JOIN feed b
+  ON a.cardholder_id = b.cardholder_id AND b.event_ts <= a.event_ts AND b.event_ts > a.event_ts - INTERVAL 24 HOUR
+GROUP BY a.r, a.file, a.line_no, a.transaction_id, a.cardholder_id, a.event_ts, a.amount, a.is_fraud"""

@@ -10,7 +10,7 @@ that is empty (0.0) or a number.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.numbers import double_or_null, exact_sum, finite, merged_sum, rounded_total
@@ -18,7 +18,7 @@ from ledgerline.functions.times import parse_event_time
 from ledgerline.operators import aggregates as agg
 from ledgerline.operators.joins import join_lookup, size_checked_broadcast
 from ledgerline.operators.reports import first_n
-from ledgerline.operators.windows import assign_sessions, sliding_window_aggregate, with_window_labels
+from ledgerline.operators.windows import merge_sessions, sliding_window_aggregate, with_window_labels
 from ledgerline.plans.common import materialize
 from ledgerline.session import scratch_root, use_utc
 from ledgerline.sources.lines import read_fact_lines
@@ -213,6 +213,37 @@ def abandoned_cart_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def recovered_carts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each abandoned cart, and whether and when its user bought any of its products afterwards.
+
+    Windows are aligned, so a purchase follows a cart exactly when it falls in a
+    later window.  Events are reduced to one row per user, window and product, and
+    the next purchase is a running minimum over these rows, without a join.
+    """
+    et = F.col("event_type")
+    cart, purchase = agg.is_cart(et), agg.is_purchase(et)
+    events = click_events(spark, tables_dir).where(cart | purchase)
+    per = events.groupBy("user_id", F.window("event_ts", WINDOW).alias("window"), "product_id").agg(
+        F.count_if(cart).alias("_carts"),
+        exact_sum(F.when(cart, F.col("price"))).alias("_value"),
+        F.min(F.when(purchase, F.col("event_ts"))).alias("_bought"),
+    )
+    later = Window.partitionBy("user_id", "product_id").orderBy(F.col("window.start").desc())
+    per = per.withColumn("_next", F.min("_bought").over(later.rowsBetween(Window.unboundedPreceding, -1)))
+    carts = per.groupBy("user_id", "window").agg(
+        F.sum("_carts").alias("cart_items_count"), F.count("_bought").alias("_purchases"),
+        merged_sum("_value").alias("_value"),
+        F.min(F.when(F.col("_carts") > 0, F.col("_next"))).alias("recovered_at"),
+        F.sort_array(F.collect_set(F.when((F.col("_carts") > 0) & F.col("_next").isNotNull(), F.col("product_id")))).alias(
+            "recovered_products"
+        ),
+    )
+    return with_window_labels(agg.abandoned(carts)).select(
+        "user_id", "window_start", rounded_total(F.col("_value"), 2).alias("total_abandoned_value"),
+        F.col("recovered_at").isNotNull().alias("recovered"), "recovered_at", "recovered_products",
+    )
+
+
 def top_abandoned_products(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
     """The products left in the most abandoned carts, ranked."""
     carts = detect_abandoned_carts(click_events(spark, tables_dir), with_sequence=False)
@@ -272,41 +303,59 @@ def daily_abandoned_carts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- sessions
 
-def sessionize(events: DataFrame, gap_seconds: int = 1800) -> DataFrame:
-    """Events with a per-user ``session_id`` (gap-based sessions)."""
-    return assign_sessions(events, "user_id", "event_ts", gap_seconds)
+def session_groups(events: DataFrame, gap_seconds: int, products: Column, *, statistics: dict[str, Column]) -> GroupedData:
+    """Gap-based sessions per user, as groups of rows with ``first``, ``last``, ``product`` and ``statistics``.
+
+    Events are reduced to one fragment per user and window, and fragments are
+    merged into sessions.  Each fragment is then spread over one row per distinct
+    value of ``products``, so that no task gathers a long session; only the first
+    of these rows carries the statistics.
+    """
+    fragments = events.groupBy("user_id", F.window("event_ts", f"{gap_seconds} seconds").alias("_w")).agg(
+        F.min("event_ts").alias("first"), F.max("event_ts").alias("last"),
+        F.collect_set(products).alias("_products"), *(c.alias(name) for name, c in statistics.items()),
+    )
+    spread = merge_sessions(fragments, "user_id", gap_seconds).select("*", F.posexplode_outer("_products").alias("_i", "product"))
+    once = F.coalesce(F.col("_i"), F.lit(0)) == 0
+    return spread.select(
+        "user_id", "session_id", "first", "last", "product", *(F.when(once, F.col(name)).alias(name) for name in statistics)
+    ).groupBy("user_id", "session_id")
+
+
+def _session_bounds(gap_seconds: int) -> list[Column]:
+    end = F.max("last") + F.make_dt_interval(secs=F.lit(gap_seconds))
+    return [F.min("first").alias("session_start"), end.alias("session_end")]
 
 
 def user_sessions(spark: SparkSession, tables_dir: str, gap_seconds: int = 1800) -> DataFrame:
     """Gap-based user sessions with their bounds, size and distinct products."""
-    sessions = sessionize(click_events(spark, tables_dir), gap_seconds)
-    grouped = sessions.groupBy("user_id", "session_id").agg(
-        F.min("event_ts").alias("session_start"),
-        F.max("event_ts").alias("_last"),
-        F.count("*").alias("event_count"),
-        F.count_distinct("product_id").alias("distinct_products"),
-    )
-    return grouped.select(
-        "user_id", "session_start",
-        (F.col("_last") + F.make_dt_interval(secs=F.lit(gap_seconds))).alias("session_end"),
-        "event_count", "distinct_products",
+    sessions = session_groups(
+        click_events(spark, tables_dir), gap_seconds, F.col("product_id"), statistics={"events": F.count("*")}
     )
+    return sessions.agg(
+        *_session_bounds(gap_seconds), F.sum("events").alias("event_count"),
+        F.count_distinct("product").alias("distinct_products"),
+    ).drop("session_id")
 
 
 def session_abandoned_carts(spark: SparkSession, tables_dir: str, gap_seconds: int = 1800) -> DataFrame:
     """Abandoned carts detected over gap-based sessions instead of fixed windows."""
-    sessions = sessionize(click_events(spark, tables_dir), gap_seconds)
-    grouped = sessions.groupBy("user_id", "session_id").agg(
-        F.min("event_ts").alias("session_start"),
-        F.max("event_ts").alias("_last"),
-        *agg.cart_aggregates(with_sequence=False),
+    et = F.col("event_type")
+    cart = agg.is_cart(et)
+    sessions = session_groups(
+        click_events(spark, tables_dir), gap_seconds, F.when(cart, F.col("product_id")),
+        statistics={
+            "carts": F.count_if(cart), "bought": F.count_if(agg.is_purchase(et)),
+            "value": exact_sum(F.when(cart, F.col("price"))),
+        },
+    )
+    grouped = sessions.agg(
+        *_session_bounds(gap_seconds), F.sum("carts").alias("cart_items_count"), F.sum("bought").alias("_purchases"),
+        merged_sum("value").alias("_cart_value"), F.sort_array(F.collect_set("product")).alias("abandoned_products"),
     )
     return agg.abandoned(grouped).select(
-        "user_id", "session_start",
-        (F.col("_last") + F.make_dt_interval(secs=F.lit(gap_seconds))).alias("session_end"),
-        "cart_items_count",
-        rounded_total(F.col("_cart_value"), 2).alias("total_abandoned_value"),
-        "abandoned_products",
+        "user_id", "session_start", "session_end", "cart_items_count",
+        rounded_total(F.col("_cart_value"), 2).alias("total_abandoned_value"), "abandoned_products",
     )
 
 

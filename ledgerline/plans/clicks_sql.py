@@ -173,3 +173,12 @@ SELECT t AS line, count(*) AS copies,
 FROM (SELECT file, line_no, {trim("coalesce(line, '')")} AS t FROM click_lines)
 WHERE t <> '' AND NOT starts_with(t, 'event_time') AND NOT starts_with(t, 'event_id')
 GROUP BY t HAVING count(*) > 1"""
+
+RECOVERED_CARTS_SQL = f"""
+SELECT c.user_id, {label('c.w')} AS window_start, CAST(round(any_value(c.cart_value), 2) AS DOUBLE) AS total_abandoned_value,
+       count(p.user_id) > 0 AS recovered, min(p.event_ts) AS recovered_at,
+       coalesce(list_sort(list_distinct(list(p.product_id) FILTER (WHERE p.user_id IS NOT NULL))), []) AS recovered_products
+FROM (SELECT * FROM ({_GROUPS}) WHERE cart_items_count > 0 AND purchases = 0) c
+LEFT JOIN (SELECT * FROM ({VALID_CLICK_EVENTS}) WHERE {_BUY}) p
+  ON p.user_id = c.user_id AND p.event_ts >= c.w + INTERVAL 30 MINUTE AND list_contains(c.abandoned_products, p.product_id)
+GROUP BY c.user_id, c.w"""

@@ -8,10 +8,10 @@ is a number ``>= 0`` and its date is a real ``YYYY-M-D`` calendar date.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerline.functions.numbers import double_or_null, exact_sum, finite, rounded_total
+from ledgerline.functions.numbers import double_or_null, exact_sum, finite, merged_sum, rounded_total
 from ledgerline.operators.aggregates import grand_totals
 from ledgerline.operators.reports import first_n
 from ledgerline.plans.common import materialize
@@ -65,10 +65,14 @@ def usable_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     return retail_records(spark, tables_dir).filter(F.col("reject_reason").isNull())
 
 
+def full_width_sales(lines: DataFrame) -> DataFrame:
+    return parse_retail_lines(lines).filter(F.col("n_fields") >= MIN_FIELDS).select("file", "line_no", *FIELDS)
+
+
 def ingest_retail_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All full-width retail lines as nine trimmed text fields."""
-    rows = retail_records(spark, tables_dir).filter(F.col("n_fields") >= MIN_FIELDS)
-    return rows.select("file", "line_no", *FIELDS)
+    use_utc(spark)
+    return full_width_sales(read_fact_lines(spark, tables_dir, "retail_lines"))
 
 
 def rejected_retail_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -176,3 +180,26 @@ def retail_revenue_per_category(spark: SparkSession, tables_dir: str) -> DataFra
     return sales.groupBy("product_category").agg(
         F.count("*").alias("sales"), rounded_total(exact_sum(F.col("amount")), 2).alias("total_amount")
     )
+
+
+def customer_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many customers come back, by month of first purchase and months since.
+
+    Sales are first reduced to one row per customer and month.  Everyone buys
+    in the first month of their cohort, so its buyers are the whole cohort.
+    """
+    month = F.trunc("sale_date", "month")
+    monthly = usable_sales(spark, tables_dir).groupBy("customer_id", month.alias("_month")).agg(
+        exact_sum(F.col("amount")).alias("_amount")
+    )
+    first = F.min("_month").over(Window.partitionBy("customer_id"))
+    since = (F.year("_month") - F.year("cohort_month")) * 12 + F.month("_month") - F.month("cohort_month")
+    cohorts = monthly.withColumn("cohort_month", first).groupBy(
+        "cohort_month", since.cast("int").alias("months_since")
+    ).agg(F.count("*").alias("active_customers"), merged_sum("_amount").alias("_amount"))
+    members = F.max(F.when(F.col("months_since") == 0, F.col("active_customers"))).over(Window.partitionBy("cohort_month"))
+    return cohorts.withColumn("cohort_customers", members).select(
+        "cohort_month", "months_since", "cohort_customers", "active_customers",
+        (F.col("active_customers") / F.col("cohort_customers")).alias("retention"),
+        rounded_total(F.col("_amount"), 2).alias("total_amount"),
+    )

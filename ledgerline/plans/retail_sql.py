@@ -54,3 +54,13 @@ CUSTOMER_MONTHLY_SPEND_SQL = f"""
 SELECT customer_id, CAST(year(sale_date) AS INTEGER) AS year, strftime(sale_date, '%m') AS month,
        count(*) AS purchases, CAST(round(sum(amount_exact), 2) AS DOUBLE) AS total_amount
 FROM ({_USABLE}) GROUP BY ALL"""
+
+CUSTOMER_COHORT_RETENTION_SQL = f"""
+WITH sales AS (SELECT customer_id, CAST(date_trunc('month', sale_date) AS DATE) AS bought, amount_exact FROM ({_USABLE})),
+     cohorts AS (SELECT customer_id, min(bought) AS cohort_month FROM sales GROUP BY customer_id),
+     sizes AS (SELECT cohort_month, count(*) AS cohort_customers FROM cohorts GROUP BY cohort_month)
+SELECT cohort_month, CAST(datediff('month', cohort_month, bought) AS INTEGER) AS months_since, cohort_customers,
+       count(DISTINCT customer_id) AS active_customers, count(DISTINCT customer_id) / cohort_customers AS retention,
+       CAST(round(sum(amount_exact), 2) AS DOUBLE) AS total_amount
+FROM sales JOIN cohorts USING (customer_id) JOIN sizes USING (cohort_month)
+GROUP BY cohort_month, months_since, cohort_customers"""

@@ -4,7 +4,7 @@ import datetime as dt
 
 import duckdb
 
-LINE_TABLES = ["click_lines", "card_lines", "retail_lines", "staff_lines", "risk_lines", "risk_feed"]
+LINE_TABLES = ["click_lines", "card_lines", "retail_lines", "staff_lines", "risk_lines", "risk_feed", "card_feed_lines", "retail_feed_lines"]
 
 
 def norm(v):
