@@ -8,7 +8,7 @@ is a number ``>= 0`` and its date is a real ``YYYY-M-D`` calendar date.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.numbers import double_or_null, exact_sum, finite, merged_sum, rounded_total
@@ -89,15 +89,18 @@ def valid_retail_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rows.select("file", "line_no", "transaction_id", "date", "product_category", "amount")
 
 
-def monthly_sales(sales: DataFrame) -> DataFrame:
-    """Revenue per category, year and month, summed exactly and rounded to 2 places."""
+def monthly_sales(sales: DataFrame, *more: Column) -> DataFrame:
+    """Revenue per category, year and month, summed exactly and rounded to 2 places.
+
+    ``more`` are further aggregates to return.
+    """
     d = F.col("sale_date")
     return sales.groupBy(
         "product_category",
         F.year(d).cast("int").alias("year"),
         F.date_format(d, "MM").alias("month"),
         F.date_format(d, "MMMM").alias("month_name"),
-    ).agg(rounded_total(exact_sum(F.col("amount")), 2).alias("total_amount"))
+    ).agg(rounded_total(exact_sum(F.col("amount")), 2).alias("total_amount"), *more)
 
 
 def retail_monthly_sales(spark: SparkSession, tables_dir: str) -> DataFrame:

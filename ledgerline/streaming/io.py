@@ -12,14 +12,15 @@ when a batch is replayed, so every batch is written exactly once.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 LINE_SCHEMA = "file string, line_no bigint, line string"
-CLICK_LINE_SCHEMA = "file string, line_no bigint, line string, landed_at timestamp"
+ARRIVAL_LINE_SCHEMA = "file string, line_no bigint, line string, landed_at timestamp"
 # Microsecond timestamps in JSON Lines output.
 JSON_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
@@ -37,21 +38,31 @@ def read_landed_lines(
     )
 
 
-def _start_with_conf(df: DataFrame, conf: dict[str, str] | None, start: Callable[[], StreamingQuery]) -> StreamingQuery:
-    """Start a query with ``conf`` set; a query keeps the settings it started with.
+@dataclass(frozen=True)
+class Pace:
+    """How a stream query runs.
 
-    Useful for the number of state partitions (``spark.sql.shuffle.partitions``
-    at the first start of a checkpoint), which should follow the expected
-    state size rather than the batch workload of the session.
+    ``every`` is the time between micro-batches, such as ``"1 minute"``: the query
+    then runs until it is stopped.  Without it, the query ends when every landed
+    file is processed.  ``conf`` holds session settings for the start of the query,
+    which it keeps, such as the number of state partitions
+    (``spark.sql.shuffle.partitions`` at the first start of a checkpoint).
     """
-    if not conf:
-        return start()
+
+    files_per_trigger: int = 1
+    every: str | None = None
+    conf: Mapping[str, str] = field(default_factory=dict)
+
+
+def _start(df: DataFrame, writer: DataStreamWriter, checkpoint: str, pace: Pace) -> StreamingQuery:
+    trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
+    writer = writer.option("checkpointLocation", checkpoint).trigger(**trigger)
     spark = df.sparkSession
-    previous = {k: spark.conf.get(k, None) for k in conf}
-    for k, v in conf.items():
+    previous = {k: spark.conf.get(k, None) for k in pace.conf}
+    for k, v in pace.conf.items():
         spark.conf.set(k, v)
     try:
-        return start()
+        return writer.start()
     finally:
         for k, v in previous.items():
             if v is None:
@@ -60,55 +71,37 @@ def _start_with_conf(df: DataFrame, conf: dict[str, str] | None, start: Callable
                 spark.conf.set(k, v)
 
 
-def start_json_append(
-    df: DataFrame, output: str, checkpoint: str, conf: dict[str, str] | None = None
-) -> StreamingQuery:
-    """Append rows as JSON Lines to ``output``; process everything available, then stop."""
-    writer = (
-        df.writeStream.format("json")
-        .option("checkpointLocation", checkpoint)
-        .option("timestampFormat", JSON_TIMESTAMP_FORMAT)
-        .outputMode("append")
-        .trigger(availableNow=True)
-    )
-    return _start_with_conf(df, conf, lambda: writer.start(output))
+def start_json_append(df: DataFrame, output: str, checkpoint: str, pace: Pace = Pace()) -> StreamingQuery:
+    """Append rows as JSON Lines to ``output``."""
+    writer = df.writeStream.format("json").option("path", output).option("timestampFormat", JSON_TIMESTAMP_FORMAT)
+    return _start(df, writer.outputMode("append"), checkpoint, pace)
 
 
 def start_batch_versions(
-    df: DataFrame, output: str, checkpoint: str, mode: str = "update", conf: dict[str, str] | None = None
+    df: DataFrame, output: str, checkpoint: str, mode: str = "update", pace: Pace = Pace()
 ) -> StreamingQuery:
     """Write every micro-batch's rows to ``output/batch_id=<n>``, tagged with the batch id.
 
     A replayed batch overwrites its own folder, so no rows are duplicated.
     """
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(
-            f"{output}/batch_id={batch_id}"
-        )
-
-    writer = (
-        df.writeStream.foreachBatch(write)
-        .option("checkpointLocation", checkpoint)
-        .outputMode(mode)
-        .trigger(availableNow=True)
-    )
-    return _start_with_conf(df, conf, writer.start)
+    return _start(df, df.writeStream.foreachBatch(_batch_writer(output)).outputMode(mode), checkpoint, pace)
 
 
 def start_per_batch(
-    df: DataFrame, output: str, checkpoint: str, transform: Callable[[DataFrame], DataFrame],
-    conf: dict[str, str] | None = None,
+    df: DataFrame, output: str, checkpoint: str, transform: Callable[[DataFrame], DataFrame], pace: Pace = Pace()
 ) -> StreamingQuery:
     """Apply a batch ``transform`` to each micro-batch alone (no state) and write it by batch id."""
+    return _start(df, df.writeStream.foreachBatch(_batch_writer(output, transform)), checkpoint, pace)
+
 
+def _batch_writer(
+    output: str, transform: Callable[[DataFrame], DataFrame] = lambda batch: batch
+) -> Callable[[DataFrame, int], None]:
     def write(batch: DataFrame, batch_id: int) -> None:
-        transform(batch).withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(
-            f"{output}/batch_id={batch_id}"
-        )
+        rows = transform(batch).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        rows.write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
 
-    writer = df.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).trigger(availableNow=True)
-    return _start_with_conf(df, conf, writer.start)
+    return write
 
 
 def await_done(query: StreamingQuery) -> None:
