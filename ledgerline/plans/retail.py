@@ -8,6 +8,8 @@ is a number ``>= 0`` and its date is a real ``YYYY-M-D`` calendar date.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -27,13 +29,17 @@ FIELDS = [
     "transaction_id", "date", "customer_id", "gender", "age",
     "product_category", "quantity", "price_per_unit", "total_amount",
 ]
+# What the summaries of sales need.
+SALE_FIELDS = ("date", "customer_id", "product_category", "total_amount")
 DATE_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
 MONTHLY_SCHEMA = "product_category string, year int, month string, month_name string, total_amount double"
 MONTHLY_KEYS = ["product_category", "year", "month"]
 
 
-def parse_retail_lines(lines: DataFrame) -> DataFrame:
-    """Every data line with its nine text fields, parsed amount and date, and ``reject_reason``.
+def parse_retail_lines(lines: DataFrame, fields: Sequence[str] = tuple(FIELDS)) -> DataFrame:
+    """Every data line with its text fields, parsed amount and date, and ``reject_reason``.
+
+    Only the text fields named are decoded; date and total amount must be among them.
 
     ``reject_reason`` is NULL for a usable sale, else ``short``,
     ``bad_amount`` or ``bad_date`` (the first that applies).
@@ -42,7 +48,7 @@ def parse_retail_lines(lines: DataFrame) -> DataFrame:
     with_text = materialize(
         records,
         list(lines.columns),
-        [n_fields().alias("n_fields"), *[F.coalesce(field(i), F.lit("")).alias(n) for i, n in enumerate(FIELDS)]],
+        [n_fields().alias("n_fields"), *[F.coalesce(field(i), F.lit("")).alias(n) for i, n in enumerate(FIELDS) if n in fields]],
     )
     amount = double_or_null(F.col("total_amount"))
     date = F.when(F.col("date").rlike(DATE_PATTERN), F.try_to_date(F.col("date"), "yyyy-M-d"))
@@ -56,13 +62,13 @@ def parse_retail_lines(lines: DataFrame) -> DataFrame:
     return parsed.withColumn("reject_reason", reason)
 
 
-def retail_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+def retail_records(spark: SparkSession, tables_dir: str, fields: Sequence[str] = tuple(FIELDS)) -> DataFrame:
     use_utc(spark)
-    return parse_retail_lines(read_fact_lines(spark, tables_dir, "retail_lines"))
+    return parse_retail_lines(read_fact_lines(spark, tables_dir, "retail_lines"), fields)
 
 
 def usable_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return retail_records(spark, tables_dir).filter(F.col("reject_reason").isNull())
+    return retail_records(spark, tables_dir, SALE_FIELDS).filter(F.col("reject_reason").isNull())
 
 
 def full_width_sales(lines: DataFrame) -> DataFrame:
@@ -77,7 +83,7 @@ def ingest_retail_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rejected_retail_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Retail data lines that do not contribute to monthly sales, with the reason."""
-    rows = retail_records(spark, tables_dir).filter(F.col("reject_reason").isNotNull())
+    rows = retail_records(spark, tables_dir, SALE_FIELDS).filter(F.col("reject_reason").isNotNull())
     return rows.select("file", "line_no", "line", F.col("reject_reason").alias("reason"))
 
 

@@ -8,6 +8,8 @@ the salary is a number; otherwise it is dropped (and quarantined).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,8 +29,11 @@ COLUMNS = [
 ]
 
 
-def parse_staff_lines(lines: DataFrame) -> DataFrame:
-    """Every data line with typed fields and ``reject_reason`` (NULL when valid)."""
+def parse_staff_lines(lines: DataFrame, text_fields: Sequence[str] = tuple(TEXT_FIELDS)) -> DataFrame:
+    """Every data line with typed fields and ``reject_reason`` (NULL when valid).
+
+    Only the text fields named are decoded.
+    """
     records = split_records(lines, HEADER_PREFIXES)
     numbers = {"employee_id": 0, "age": 2, "experience_years": 6, "salary": 9}
     texts = materialize(
@@ -37,12 +42,12 @@ def parse_staff_lines(lines: DataFrame) -> DataFrame:
         [
             n_fields().alias("n_fields"),
             *[field(i).alias(f"_{name}") for name, i in numbers.items()],
-            *[field(i).alias(name) for name, i in TEXT_FIELDS.items()],
+            *[field(TEXT_FIELDS[name]).alias(name) for name in text_fields],
         ],
     )
     raw = materialize(
         texts,
-        [*lines.columns, "n_fields", *TEXT_FIELDS],
+        [*lines.columns, "n_fields", *text_fields],
         [
             parse_long(F.col("_employee_id")).alias("employee_id"),
             parse_long(F.col("_age")).alias("age"),
@@ -52,7 +57,7 @@ def parse_staff_lines(lines: DataFrame) -> DataFrame:
     )
     parsed = raw.select(
         *lines.columns, "n_fields", "employee_id", "age", "experience_years",
-        finite(F.col("_salary")).alias("salary"), *TEXT_FIELDS,
+        finite(F.col("_salary")).alias("salary"), *text_fields,
     )
     numbers_ok = (
         F.col("employee_id").isNotNull() & F.col("age").isNotNull()
@@ -62,8 +67,10 @@ def parse_staff_lines(lines: DataFrame) -> DataFrame:
     return parsed.withColumn("reject_reason", reason)
 
 
-def employees(lines: DataFrame) -> DataFrame:
-    return parse_staff_lines(lines).filter(F.col("reject_reason").isNull()).select(*COLUMNS)
+def employees(lines: DataFrame, columns: Sequence[str] = tuple(COLUMNS)) -> DataFrame:
+    """The given columns of valid employees."""
+    parsed = parse_staff_lines(lines, [c for c in columns if c in TEXT_FIELDS])
+    return parsed.filter(F.col("reject_reason").isNull()).select(*columns)
 
 
 def ingest_employees(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -75,7 +82,7 @@ def ingest_employees(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rejected_employee_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Employee data lines that ingest drops, with reason ``short`` or ``bad_number``."""
     use_utc(spark)
-    parsed = parse_staff_lines(read_fact_lines(spark, tables_dir, "staff_lines"))
+    parsed = parse_staff_lines(read_fact_lines(spark, tables_dir, "staff_lines"), ())
     return parsed.filter(F.col("reject_reason").isNotNull()).select(
         "file", "line_no", "line", F.col("reject_reason").alias("reason")
     )
@@ -90,7 +97,8 @@ def salary_by_department(rows: DataFrame) -> DataFrame:
 
 def dept_salary_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Average salary of valid employees per department."""
-    return salary_by_department(ingest_employees(spark, tables_dir))
+    use_utc(spark)
+    return salary_by_department(employees(read_fact_lines(spark, tables_dir, "staff_lines"), ["department", "salary"]))
 
 
 def write_salary_summary(summary: DataFrame, output: str) -> None:
@@ -100,7 +108,8 @@ def write_salary_summary(summary: DataFrame, output: str) -> None:
 
 def dept_location_salary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Headcount and average salary per department and location."""
-    rows = ingest_employees(spark, tables_dir)
+    use_utc(spark)
+    rows = employees(read_fact_lines(spark, tables_dir, "staff_lines"), ["department", "location", "salary"])
     return rows.groupBy("department", "location").agg(
         F.count("*").alias("employees"), rounded_mean(F.col("salary"), 2).alias("average_salary")
     )

@@ -1,7 +1,10 @@
 """Loading and profiling landed files, over made-up lines."""
 
+import os
+
 import pytest
 
+from ledgerline.cli import read_lines, run_job
 from ledgerline.plans.landed import column_profile, load_files
 from ledgerline.session import fresh_path
 
@@ -58,3 +61,13 @@ def test_profile_follows_the_header_of_each_file(spark):
     }
     typed = _lines(spark, a=["n,x,e", "1,1e3,", "-2,2,"])
     assert {r.column_name: r.inferred_type for r in column_profile(typed).collect()} == {"n": "bigint", "x": "double", "e": "string"}
+
+
+def test_load_job_reads_raw_csv(spark, tmp_path):
+    source = tmp_path / "sales.csv"
+    source.write_text("Transaction ID,Date\n1,2024-01-05,C1,F,30,Toys,1,5,5\n2,short\n", encoding="utf-8")
+    run_job(spark, "load", read_lines(spark, str(source), "text"), str(tmp_path / "out"), dataset="retail_sales")
+    assert spark.read.parquet(str(tmp_path / "out/retail_sales")).first()["product_category"] == "Toys"
+    counts = spark.read.json(str(tmp_path / "out/retail_sales_line_counts")).first()
+    assert os.path.basename(counts["file"]) == "sales.csv"
+    assert [counts[c] for c in ("lines", "skipped", "loaded", "rejected")] == [3, 1, 1, 1]
