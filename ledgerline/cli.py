@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerline.plans import cards, clicks, landed, retail, staff
 from ledgerline.session import use_utc
 from ledgerline.sinks.files import write_ndjson
-from ledgerline.sources.lines import read_line_table, read_text_lines, spread_lines
+from ledgerline.sources.lines import read_line_table, read_text_lines
 
 JOBS = ("salary", "monthly-sales", "abandoned-carts", "rolling-summary", "load")
 
@@ -45,14 +45,13 @@ def run_job(
 ) -> None:
     """Run ``job`` over ``lines`` and write its result to ``output``."""
     use_utc(spark)
-    lines = spread_lines(lines)
     if job == "salary":
         staff.write_salary_summary(staff.salary_by_department(staff.employees(lines, ["department", "salary"])), output)
     elif job == "monthly-sales":
         sales = retail.parse_retail_lines(lines, retail.SALE_FIELDS)
         retail.write_monthly_sales(retail.monthly_sales(sales.filter(sales.reject_reason.isNull())), output)
     elif job == "abandoned-carts":
-        write_ndjson(clicks.detect_abandoned_carts(clicks.valid_events(lines)), output)
+        write_ndjson(clicks.detect_abandoned_carts(clicks.valid_events(lines, clicks.CART_COLUMNS)), output)
     elif job == "rolling-summary":
         if risk_lines is None:
             raise ValueError("rolling-summary needs --risk")

@@ -1,7 +1,7 @@
 """Lookup joins.
 
-A lookup is broadcast to every task only after its row count has been
-checked against a limit; a larger lookup falls back to a shuffle join, so
+A lookup is broadcast to every task only after its rows and bytes have been
+checked against limits; a larger lookup falls back to a shuffle join, so
 a growing lookup never overloads the driver or executors.  Lookups are made
 unique per key before joining, so a fact row never multiplies.
 """
@@ -15,19 +15,21 @@ from pyspark.sql import functions as F
 
 from ledgerline.session import scratch_root
 
-# Lookups up to this many rows are shipped to every task.
+# Lookups up to this many rows and bytes (as JSON text) are shipped to every task.
 BROADCAST_ROW_LIMIT = 2_000_000
+BROADCAST_BYTE_LIMIT = 256 << 20
 
 
 def size_checked_broadcast(lookup: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Return ``lookup`` with a broadcast hint if it has at most ``max_rows`` rows.
+    """Return ``lookup`` with a broadcast hint if it is small in rows and in bytes.
 
     Streaming inputs cannot be counted and are returned unchanged.
     """
     if lookup.isStreaming:
         return lookup
-    n = lookup.limit(max_rows + 1).count()
-    return F.broadcast(lookup) if n <= max_rows else lookup
+    row_bytes = F.octet_length(F.to_json(F.struct("*")))
+    rows, size = lookup.agg(F.count("*"), F.coalesce(F.sum(row_bytes), F.lit(0))).first()
+    return F.broadcast(lookup) if rows <= max_rows and size <= BROADCAST_BYTE_LIMIT else lookup
 
 
 def join_lookup(

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.numbers import added, exact_parts, exact_sum, merged_sum
 from ledgerline.functions.times import bound_label
+from ledgerline.operators.aggregates import ordered_list
 
 _MERGE = {"sum": F.sum, "max": F.max, "min": F.min, "exact": merged_sum}
 
@@ -75,6 +76,47 @@ def sliding_window_aggregate(
     )
 
 
+def sliding_window_lists(
+    df: DataFrame, keys: Sequence[str], ts: str, size_seconds: int, slide_seconds: int, fields: Sequence[str], alias: str,
+    slots_per_chunk: int = 48,
+) -> DataFrame:
+    """All rows of each sliding window as one list ``alias`` of structs of ``fields``, sorted by all fields.
+
+    ``fields`` begins with ``ts``.  Rows are sorted into one list per key and
+    slide slot.  Slots do not overlap in time, so a window's list is the lists
+    of its slots in order, and rows are not copied before a shuffle.  Chunks of
+    ``slots_per_chunk`` windows spread the history of a busy key over tasks; a
+    chunk also sees the few slots after it into which its last windows reach.
+
+    Returns ``keys``, ``window_start`` and ``alias``.
+    """
+    if size_seconds % slide_seconds:
+        raise ValueError("window size must be a multiple of the slide")
+    reach = size_seconds // slide_seconds - 1
+    slide_us = F.lit(slide_seconds * 1_000_000).cast("bigint")
+
+    def chunk(slot: Column) -> Column:
+        return F.floor(slot / slots_per_chunk).cast("bigint")
+
+    slot = F.col("_slot")
+    slots = df.where(F.col(ts).isNotNull()).groupBy(*keys, F.floor(F.unix_micros(ts) / slide_us).cast("bigint").alias("_slot")).agg(
+        ordered_list(fields, "_rows")
+    )
+    placed = slots.withColumn("_chunk", F.explode(F.sequence(chunk(slot - reach), chunk(slot))))
+    by_slot = Window.partitionBy(*keys, "_chunk").orderBy("_slot")
+    ahead = F.collect_list(F.struct("_slot", "_rows")).over(by_slot.rangeBetween(0, reach))
+    # A slot also opens the windows that start in the empty slots before it.
+    first = F.greatest(slot - reach, F.lag("_slot").over(by_slot) + 1)
+    opened = placed.select(*keys, "_chunk", ahead.alias("_ahead"), F.sequence(first, slot).alias("_starts"))
+    windows = opened.select("*", F.explode("_starts").alias("_start")).where(chunk(F.col("_start")) == F.col("_chunk"))
+    covered = F.filter("_ahead", lambda s: s["_slot"] <= F.col("_start") + reach)
+    return windows.select(
+        *keys,
+        F.timestamp_micros(F.col("_start") * slide_us).alias("window_start"),
+        F.flatten(F.transform(F.array_sort(covered), lambda s: s["_rows"])).alias(alias),
+    )
+
+
 def merge_sessions(fragments: DataFrame, key: str, gap_seconds: int, session_col: str = "session_id") -> DataFrame:
     """Number gap-based sessions per ``key``; adds ``session_col`` (1, 2, ...).
 

@@ -23,11 +23,10 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.numbers import double_or_null, exact_sum, finite, parse_double, parse_long, rounded_ratio, rounded_total
 from ledgerline.functions.times import parse_event_time
-from ledgerline.operators.aggregates import ordered_list
 from ledgerline.operators.filters import fail_unless
 from ledgerline.operators.joins import asof_lookup_join, best_per_key, join_lookup, lookup_with_default, windowed_lookup_join
 from ledgerline.operators.reports import first_n
-from ledgerline.operators.windows import sliding_window_aggregate, trailing_totals
+from ledgerline.operators.windows import sliding_window_aggregate, sliding_window_lists, trailing_totals
 from ledgerline.plans.common import materialize
 from ledgerline.session import use_utc
 from ledgerline.sources.lines import read_fact_lines, read_table
@@ -298,14 +297,12 @@ def peak_rolling_window_per_cardholder(spark: SparkSession, tables_dir: str) ->
 
 def cardholder_window_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every transaction of each cardholder and sliding 2-hour window, as one ordered list."""
-    tx = card_transactions(spark, tables_dir)
-    grouped = tx.groupBy(
-        "cardholder_id", F.window("event_ts", f"{WINDOW_SIZE_SECONDS} seconds", f"{WINDOW_SLIDE_SECONDS} seconds").alias("w")
-    ).agg(
-        F.count("*").alias("transaction_count"),
-        ordered_list(["event_ts", "transaction_id", "amount", "merchant_category"], "transactions"),
+    lists = sliding_window_lists(
+        card_transactions(spark, tables_dir), ["cardholder_id"], "event_ts", WINDOW_SIZE_SECONDS, WINDOW_SLIDE_SECONDS,
+        ["event_ts", "transaction_id", "amount", "merchant_category"], "transactions",
     )
-    return grouped.select("cardholder_id", F.col("w.start").alias("window_start"), "transaction_count", "transactions")
+    size = F.size("transactions").cast("bigint").alias("transaction_count")
+    return lists.select("cardholder_id", "window_start", size, "transactions")
 
 
 # ---------------------------------------------------------------- hourly risk feed

@@ -10,6 +10,8 @@ that is empty (0.0) or a number.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -30,13 +32,19 @@ WIDE = {"event_time": 0, "event_type": 1, "product_id": 2, "category": 4, "price
 NARROW = {"event_time": 1, "event_type": 3, "product_id": 4, "category": 5, "price": 6, "user_id": 2}
 WIDE_MIN, NARROW_MIN = 9, 7
 
+TEXT_FIELDS = ("user_id", "event_type", "product_id", "category")
 EVENT_COLUMNS = ["file", "line_no", "event_time", "event_ts", "user_id", "event_type", "product_id", "category", "price"]
+# What most jobs need: who did what and when, and what carts hold.
+ACTIVITY_COLUMNS = ["event_ts", "user_id", "event_type"]
+CART_COLUMNS = [*ACTIVITY_COLUMNS, "product_id", "price"]
 WINDOW = "30 minutes"
 
 
-def parse_click_lines(lines: DataFrame) -> DataFrame:
+def parse_click_lines(lines: DataFrame, text_fields: Sequence[str] = TEXT_FIELDS) -> DataFrame:
     """Every data line with its parsed fields and ``reject_reason``.
 
+    Of the text fields only those named are decoded.
+
     ``reject_reason`` is NULL for a valid event, else ``short``,
     ``bad_time`` or ``bad_price`` (the first that applies).
 
@@ -46,8 +54,9 @@ def parse_click_lines(lines: DataFrame) -> DataFrame:
     records = split_records(lines, HEADER_PREFIXES)
     n = n_fields()
 
-    def pick(name: str):
-        return field(F.when(n >= WIDE_MIN, F.lit(WIDE[name])).otherwise(F.lit(NARROW[name])))
+    def pick(name: str) -> Column:
+        text = field(F.when(n >= WIDE_MIN, F.lit(WIDE[name])).otherwise(F.lit(NARROW[name])))
+        return F.lower(text) if name == "event_type" else text
 
     texts = materialize(
         records,
@@ -55,11 +64,8 @@ def parse_click_lines(lines: DataFrame) -> DataFrame:
         [
             n.alias("n_fields"),
             pick("event_time").alias("event_time"),
-            pick("user_id").alias("user_id"),
-            F.lower(pick("event_type")).alias("event_type"),
-            pick("product_id").alias("product_id"),
-            pick("category").alias("category"),
             pick("price").alias("_price_text"),
+            *[pick(name).alias(name) for name in text_fields],
         ],
     )
     price_text = F.col("_price_text")
@@ -70,8 +76,7 @@ def parse_click_lines(lines: DataFrame) -> DataFrame:
     )
     price = F.when(F.col("_price_text") == "", F.lit(0.0)).otherwise(finite(F.col("_price")))
     parsed = typed.select(
-        *lines.columns, "n_fields", "event_time", "event_ts", "user_id", "event_type", "product_id", "category",
-        price.alias("price"),
+        *lines.columns, "n_fields", "event_time", "event_ts", *text_fields, price.alias("price")
     )
     reason = (
         F.when(F.col("n_fields") < NARROW_MIN, F.lit("short"))
@@ -81,15 +86,16 @@ def parse_click_lines(lines: DataFrame) -> DataFrame:
     return parsed.withColumn("reject_reason", reason)
 
 
-def valid_events(lines: DataFrame) -> DataFrame:
-    """Valid events, with ``landed_at`` kept when the input has it."""
+def valid_events(lines: DataFrame, columns: Sequence[str] = tuple(EVENT_COLUMNS)) -> DataFrame:
+    """The given columns of valid events, with ``landed_at`` kept when the input has it."""
     extra = ["landed_at"] if "landed_at" in lines.columns else []
-    return parse_click_lines(lines).filter(F.col("reject_reason").isNull()).select(*EVENT_COLUMNS, *extra)
+    parsed = parse_click_lines(lines, [c for c in columns if c in TEXT_FIELDS])
+    return parsed.filter(F.col("reject_reason").isNull()).select(*columns, *extra)
 
 
-def click_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+def click_events(spark: SparkSession, tables_dir: str, columns: Sequence[str] = tuple(EVENT_COLUMNS)) -> DataFrame:
     use_utc(spark)
-    return valid_events(read_fact_lines(spark, tables_dir, "click_lines"))
+    return valid_events(read_fact_lines(spark, tables_dir, "click_lines"), columns)
 
 
 # ---------------------------------------------------------------- ingest
@@ -102,7 +108,7 @@ def ingest_clickstream(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rejected_click_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quarantine of the data lines the clickstream ingest drops, with the reason."""
     use_utc(spark)
-    parsed = parse_click_lines(read_fact_lines(spark, tables_dir, "click_lines"))
+    parsed = parse_click_lines(read_fact_lines(spark, tables_dir, "click_lines"), ())
     return parsed.filter(F.col("reject_reason").isNotNull()).select(
         "file", "line_no", "line", F.col("reject_reason").alias("reason")
     )
@@ -154,12 +160,12 @@ def _window_seconds(window: str) -> int:
 
 def abandoned_carts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """User 30-minute windows with a cart event and no purchase."""
-    return detect_abandoned_carts(click_events(spark, tables_dir))
+    return detect_abandoned_carts(click_events(spark, tables_dir, CART_COLUMNS))
 
 
 def converted_carts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """User 30-minute windows with both a cart event and a purchase."""
-    events = click_events(spark, tables_dir)
+    events = click_events(spark, tables_dir, [*ACTIVITY_COLUMNS, "price"])
     grouped = events.groupBy("user_id", F.window("event_ts", WINDOW).alias("w")).agg(
         *agg.cart_aggregates(with_products=False, with_sequence=False)
     )
@@ -175,7 +181,7 @@ def converted_carts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def abandoned_cart_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Count of abandoned user-windows and their total value."""
-    carts = detect_abandoned_carts(click_events(spark, tables_dir), with_sequence=False)
+    carts = detect_abandoned_carts(click_events(spark, tables_dir, CART_COLUMNS), with_sequence=False)
     return agg.grand_totals(carts, "total_abandoned_value", "abandoned_windows", "total_value")
 
 
@@ -207,7 +213,7 @@ def abandoned_breakdown(events: DataFrame, by: str) -> DataFrame:
 
 def abandoned_cart_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per product of each abandoned cart, with its cart events and value."""
-    per_product = abandoned_breakdown(click_events(spark, tables_dir), "product_id")
+    per_product = abandoned_breakdown(click_events(spark, tables_dir, CART_COLUMNS), "product_id")
     return with_window_labels(per_product).select(
         "user_id", "window_start", "product_id", "cart_events", rounded_total(F.col("_value"), 2).alias("value")
     )
@@ -222,7 +228,7 @@ def recovered_carts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     et = F.col("event_type")
     cart, purchase = agg.is_cart(et), agg.is_purchase(et)
-    events = click_events(spark, tables_dir).where(cart | purchase)
+    events = click_events(spark, tables_dir, CART_COLUMNS).where(cart | purchase)
     per = events.groupBy("user_id", F.window("event_ts", WINDOW).alias("window"), "product_id").agg(
         F.count_if(cart).alias("_carts"),
         exact_sum(F.when(cart, F.col("price"))).alias("_value"),
@@ -246,7 +252,7 @@ def recovered_carts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top_abandoned_products(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
     """The products left in the most abandoned carts, ranked."""
-    carts = detect_abandoned_carts(click_events(spark, tables_dir), with_sequence=False)
+    carts = detect_abandoned_carts(click_events(spark, tables_dir, CART_COLUMNS), with_sequence=False)
     counts = carts.select(F.explode("abandoned_products").alias("product_id")).groupBy("product_id").agg(
         F.count("*").alias("abandoned_windows")
     )
@@ -258,7 +264,7 @@ def top_abandoned_products(spark: SparkSession, tables_dir: str, k: int = 20) ->
 
 def user_abandonment_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per user, abandoned windows, cart items and value over the whole clickstream."""
-    carts = detect_abandoned_carts(click_events(spark, tables_dir), with_sequence=False)
+    carts = detect_abandoned_carts(click_events(spark, tables_dir, CART_COLUMNS), with_sequence=False)
     return carts.groupBy("user_id").agg(
         F.count("*").alias("abandoned_windows"),
         F.sum("cart_items_count").alias("cart_items"),
@@ -269,7 +275,7 @@ def user_abandonment_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def abandonment_rate_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per UTC day, user-windows with a cart, how many were abandoned, and the share."""
-    events = click_events(spark, tables_dir)
+    events = click_events(spark, tables_dir, [*ACTIVITY_COLUMNS, "price"])
     grouped = events.groupBy("user_id", F.window("event_ts", WINDOW).alias("w")).agg(
         *agg.cart_aggregates(with_products=False, with_sequence=False)
     )
@@ -282,7 +288,7 @@ def abandonment_rate_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def abandoned_value_per_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Abandoned cart value per product category and UTC day of the window start."""
-    per_category = abandoned_breakdown(click_events(spark, tables_dir), "category")
+    per_category = abandoned_breakdown(click_events(spark, tables_dir, [*ACTIVITY_COLUMNS, "category", "price"]), "category")
     return per_category.groupBy(F.to_date(F.col("window.start")).alias("day"), "category").agg(
         F.sum("cart_events").alias("cart_events"),
         rounded_total(merged_sum("_value"), 2).alias("abandoned_value"),
@@ -291,7 +297,7 @@ def abandoned_value_per_category(spark: SparkSession, tables_dir: str) -> DataFr
 
 def daily_abandoned_carts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Users who carted items but bought nothing on a UTC day."""
-    events = click_events(spark, tables_dir)
+    events = click_events(spark, tables_dir, CART_COLUMNS)
     grouped = events.groupBy("user_id", F.to_date("event_ts").alias("day")).agg(
         *agg.cart_aggregates(with_sequence=False)
     )
@@ -330,7 +336,7 @@ def _session_bounds(gap_seconds: int) -> list[Column]:
 def user_sessions(spark: SparkSession, tables_dir: str, gap_seconds: int = 1800) -> DataFrame:
     """Gap-based user sessions with their bounds, size and distinct products."""
     sessions = session_groups(
-        click_events(spark, tables_dir), gap_seconds, F.col("product_id"), statistics={"events": F.count("*")}
+        click_events(spark, tables_dir, ["event_ts", "user_id", "product_id"]), gap_seconds, F.col("product_id"), statistics={"events": F.count("*")}
     )
     return sessions.agg(
         *_session_bounds(gap_seconds), F.sum("events").alias("event_count"),
@@ -343,7 +349,7 @@ def session_abandoned_carts(spark: SparkSession, tables_dir: str, gap_seconds: i
     et = F.col("event_type")
     cart = agg.is_cart(et)
     sessions = session_groups(
-        click_events(spark, tables_dir), gap_seconds, F.when(cart, F.col("product_id")),
+        click_events(spark, tables_dir, CART_COLUMNS), gap_seconds, F.when(cart, F.col("product_id")),
         statistics={
             "carts": F.count_if(cart), "bought": F.count_if(agg.is_purchase(et)),
             "value": exact_sum(F.when(cart, F.col("price"))),
@@ -363,7 +369,7 @@ def session_abandoned_carts(spark: SparkSession, tables_dir: str, gap_seconds: i
 
 def user_sliding_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per user, event, cart and purchase counts over 2-hour windows sliding every 30 minutes."""
-    events = click_events(spark, tables_dir)
+    events = click_events(spark, tables_dir, ACTIVITY_COLUMNS)
     et = F.col("event_type")
     return sliding_window_aggregate(
         events, ["user_id"], "event_ts", 7200, 1800,
@@ -374,7 +380,7 @@ def user_sliding_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def product_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per product, views, cart events, purchases and distinct users."""
-    events = click_events(spark, tables_dir)
+    events = click_events(spark, tables_dir, ["user_id", "event_type", "product_id"])
     et = F.col("event_type")
     return events.groupBy("product_id").agg(
         F.count_if(et == agg.VIEW_TYPE).alias("views"),
@@ -386,7 +392,7 @@ def product_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def user_window_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All events of each user and 30-minute window as one ordered list."""
-    events = click_events(spark, tables_dir)
+    events = click_events(spark, tables_dir, CART_COLUMNS)
     grouped = events.groupBy("user_id", F.window("event_ts", WINDOW).alias("w")).agg(
         F.count("*").alias("event_count"),
         agg.ordered_list(["event_ts", "event_type", "product_id", "price"], "events"),
@@ -400,7 +406,7 @@ def user_window_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     First and last come from ``min``/``max`` over ``(event_ts, event_type)``
     structs, which aggregate partially, so the group never has to be gathered.
     """
-    events = click_events(spark, tables_dir)
+    events = click_events(spark, tables_dir, ACTIVITY_COLUMNS)
     order = F.struct(F.col("event_ts").alias("t"), F.col("event_type").alias("e"))
     grouped = events.groupBy("user_id", F.window("event_ts", WINDOW).alias("w")).agg(
         F.count("*").alias("event_count"),
@@ -419,7 +425,7 @@ def user_window_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def click_counts_per_window(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Event counts and exact distinct users per 30-minute window and event type."""
-    events = click_events(spark, tables_dir)
+    events = click_events(spark, tables_dir, ACTIVITY_COLUMNS)
     return events.groupBy(F.window("event_ts", WINDOW).start.alias("window_start"), "event_type").agg(
         F.count("*").alias("events"), F.count_distinct("user_id").alias("users")
     )
@@ -437,7 +443,7 @@ def approx_distinct_users_per_window(spark: SparkSession, tables_dir: str) -> Da
     shuffle carries one small sketch per window and task.  User ids are
     prefixed so the empty id is counted as a user too.
     """
-    events = click_events(spark, tables_dir)
+    events = click_events(spark, tables_dir, ["event_ts", "user_id"])
     user = F.concat(F.lit("u:"), F.col("user_id"))
     grouped = events.groupBy(F.window("event_ts", WINDOW).start.alias("window_start")).agg(
         F.count("*").alias("events"), F.hll_sketch_agg(user, HLL_LG_K).alias("_sketch")
@@ -447,7 +453,7 @@ def approx_distinct_users_per_window(spark: SparkSession, tables_dir: str) -> Da
 
 def conversion_funnel_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per UTC day, events and distinct viewers, carters and buyers."""
-    events = click_events(spark, tables_dir)
+    events = click_events(spark, tables_dir, ACTIVITY_COLUMNS)
     et = F.col("event_type")
     steps = {"viewers": et == agg.VIEW_TYPE, "carters": agg.is_cart(et), "buyers": agg.is_purchase(et)}
     # One row per day and user, so that no event is copied for the distinct counts.
@@ -489,7 +495,7 @@ def newest_before_each_file(events: DataFrame, block: str = "1 day") -> DataFram
 
 def late_click_events(spark: SparkSession, tables_dir: str, delay_seconds: int = 900) -> DataFrame:
     """Events that landed more than ``delay_seconds`` behind events already received."""
-    events = click_events(spark, tables_dir)
+    events = click_events(spark, tables_dir, ["file", "line_no", "event_ts"])
     newest = newest_before_each_file(events)
     joined = join_lookup(events, newest, ["file"], "inner")
     lag = (F.unix_micros("newest_before") - F.unix_micros("event_ts")) / F.lit(1_000_000.0)

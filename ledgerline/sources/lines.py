@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+SMALL_TABLE_BYTES = 256 << 20
+
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read the Parquet table ``name`` stored as ``<tables_dir>/<name>.parquet``."""
@@ -24,22 +26,21 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def read_fact_lines(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read a table of landed lines that is parsed row by row.
 
-    Parsing lines is CPU-bound.  When the scan yields fewer splits than the
-    session has cores (a small file or one with few row groups), the lines are
-    spread round-robin over all cores first, at the cost of one shuffle of the
-    lines.  Inputs with at least as many splits as cores are returned unchanged.
+    Parsing lines is CPU-bound, and a small Parquet table may be a single
+    split.  Tables of up to ``SMALL_TABLE_BYTES`` on disk are therefore spread
+    over all cores; larger ones are parsed where they are read.
     """
-    return spread_lines(read_table(spark, tables_dir, name))
+    lines = read_table(spark, tables_dir, name)
+    if stored_bytes(spark, f"{tables_dir.rstrip('/')}/{name}.parquet") > SMALL_TABLE_BYTES:
+        return lines
+    return lines.repartition(spark.sparkContext.defaultParallelism)
 
 
-def spread_lines(lines: DataFrame) -> DataFrame:
-    """``lines`` spread over every core when it has fewer partitions (batch only)."""
-    if lines.isStreaming:
-        return lines
-    cores = lines.sparkSession.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() >= cores:
-        return lines
-    return lines.repartition(cores)
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """Size of a file or folder on any Hadoop-compatible file system."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = location.getFileSystem(spark._jsc.hadoopConfiguration())
+    return files.getContentSummary(location).getLength()
 
 
 def read_line_table(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
