@@ -15,32 +15,35 @@ from pyspark.sql import functions as F
 
 # Known sentences after normalisation (lower case, runs of other characters than
 # letters, digits and dots within numbers as one space), as patterns for the whole
-# sentence, with their identifiers.
+# sentence, with their identifiers.  Sentences also end at ':' and ';', so a long
+# sentence of a licence is listed by the part that tells most.
 SENTENCES = {
     r"(this (work|file|program|software|project) is )?(released|licensed|distributed) under the (terms of the )?mit license": "MitName",
-    r"permission is hereby granted free of charge to any person obtaining a copy of this software .*": "MitGrant",
-    r"the above copyright notice and this permission notice shall be included in all copies .*": "MitNotice",
+    r".*permission is hereby granted free of charge to any person obtaining a copy of this software .*": "MitGrant",
+    r".*the above copyright notice and this permission notice .*shall be included in all copies .*": "MitNotice",
     r"(this (work|file|program|software|project) is )?(released|licensed|distributed) under the apache license version 2(\.0)?( the license)?": "Apache2Name",
     r"you may not use this file except in compliance with the license": "Apache2Use",
-    r"you may obtain a copy of the license at .*": "Apache2Copy",
+    r"you may obtain a copy of the license at( .*)?": "Apache2Copy",
     r"(this (work|file|program|software|project) is )?(released|licensed|distributed) under the (terms of the )?gnu general public license version ([23])( or any later version)?": "Gpl",
-    r"this program is free software you can redistribute it and or modify it under the terms of the gnu general public license .*": "GplGrant",
+    r".*you can redistribute it and or modify it under the terms of (version [0-9.]+ of )?the gnu general public license.*": "GplGrant",
     r"(this (work|file|program|software|project) is )?(released|licensed|distributed) under (the )?(cc|creative commons) (by( nc)?( sa| nd)?|attribution.*) [0-9.]+( international)?( license)?": "CreativeCommons",
-    r"redistribution and use in source and binary forms with or without modification are permitted .*": "BsdGrant",
-    r"redistributions of source code must retain the above copyright notice .*": "BsdSource",
-    r"redistributions in binary form must reproduce the above copyright notice .*": "BsdBinary",
-    r"neither the name of .* may be used to endorse or promote products .*": "BsdEndorse",
-    r"permission to use copy modify and or distribute this software for any purpose .*": "IscGrant",
-    r"this source code form is subject to the terms of the mozilla public license v( )?2\.0": "Mpl2",
-    r"(the software|this software) is provided .*as is.* without warranty .*": "NoWarranty",
-    r"spdx license identifier .*": "Spdx",
+    r".*redistribution and use in source and binary forms with or without modification are permitted .*": "BsdGrant",
+    r".*redistributions of source code must retain the above copyright notice.*": "BsdSource",
+    r".*redistributions in binary form must reproduce the above copyright notice.*": "BsdBinary",
+    r".*may be used to endorse or promote products .*": "BsdEndorse",
+    r".*permission to use copy modify and( or)? distribute this software for any purpose .*": "IscGrant",
+    r".*this source code form is subject to the terms of the mozilla public license v(ersion)? ?2\.0.*": "Mpl2",
+    r"(the software|this software) is provided .*as is.* warrant(y|ies).*": "NoWarranty",
+    r".*spdx license identifier.*": "Spdx",
     r"all rights reserved": "AllRights",
     r"copyright (c )?[0-9]{4}.*": "Copyright",
 }
 
 # Rules in the order in which they are tried.  A rule matches neighbouring
 # identifiers; what it matches is used up, so that a part of a longer licence is
-# not reported again.
+# not reported again.  That includes a copyright line with "All rights reserved"
+# right above the licence.
+HEAD = "(Copyright )+AllRights "
 RULES = {
     "MIT": "MitGrant MitNotice( NoWarranty)?|MitName",
     "Apache-2.0": "Apache2Name( Apache2Use)?( Apache2Copy)?",
@@ -51,9 +54,17 @@ RULES = {
     "MPL-2.0": "Mpl2",
     "CC": "CreativeCommons",
     "SPDX": "Spdx",
-    "proprietary": "(Copyright )?AllRights",
 }
-SENTENCE_END = r"\n\s*\n|[.!?;:]+(?=\s|$)|\n(?=\s*(?i:licensed|released|copyright|this |all rights|spdx))"
+RULES = {name: f"({HEAD})?({ids})" for name, ids in RULES.items()} | {"proprietary": "(Copyright )?AllRights"}
+
+# A sentence ends at a blank line, at punctuation (but not in "v. 2.0"), and before
+# a line that starts a notice.  Lines may begin with comment marks.
+MARGIN = r"[\s*#/%>-]"
+NOTICE_START = (
+    r"licensed|released|copyright\s+(?:\(c\)|©|[0-9]{4})|all rights|spdx"
+    r"|this\s+(?:work|file|program|software|project|source\s+code\s+form)\s+is\s"
+)
+SENTENCE_END = rf"\n{MARGIN}*\n|(?<!\b[vV])[.!?;:]+(?=\s|$)|\n(?={MARGIN}*+(?i:{NOTICE_START}))"
 HINT = r"(?i)licen[sc]e|licensed|copyright|permission|redistribut|rights reserved|warranty"
 
 
