@@ -13,26 +13,54 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Known sentences after normalisation (lower case, runs of other characters than
-# letters, digits and dots within numbers as one space), as patterns for the whole
-# sentence, with their identifiers.  Sentences also end at ':' and ';', so a long
-# sentence of a licence is listed by the part that tells most.
+# A text placed under a licence by name.  The first such phrase of a sentence counts,
+# and any number of licences may follow it.
+UNDER = (
+    r"(?>.*?(?<!\bnot )\b(?:licensed|released|distributed|available|provided|published|covered|dedicated) (?:[a-z]+ly )?under )"
+    r"(?:.* )?"
+)
+REDISTRIBUTE = r".*you can redistribute it and or modify it under the terms of (?:version [0-9.]+ of )?the gnu "
+
+# Known sentences after normalisation (lower case, "license" for "licence", runs of
+# other characters than letters, digits and dots within numbers as one space), as
+# patterns for the whole sentence, with their identifiers.  Sentences also end at ':'
+# and ';', so a long sentence of a licence is listed by the part that tells most.
 SENTENCES = {
-    r"(this (work|file|program|software|project) is )?(released|licensed|distributed) under the (terms of the )?mit license": "MitName",
+    UNDER + r"mit(?:(?: x11| expat| open source| public)? license.*| (?:or|and|see) .*|)": "MitName",
     r".*permission is hereby granted free of charge to any person obtaining a copy of this software .*": "MitGrant",
     r".*the above copyright notice and this permission notice .*shall be included in all copies .*": "MitNotice",
-    r"(this (work|file|program|software|project) is )?(released|licensed|distributed) under the apache license version 2(\.0)?( the license)?": "Apache2Name",
+    UNDER + r"apache(?: software)?(?: public)?(?: license)?(?: version| v| ver)? ?v?2(?:\.0)?(?![0-9.]).*": "Apache2Name",
     r"you may not use this file except in compliance with the license": "Apache2Use",
     r"you may obtain a copy of the license at( .*)?": "Apache2Copy",
-    r"(this (work|file|program|software|project) is )?(released|licensed|distributed) under the (terms of the )?gnu general public license version ([23])( or any later version)?": "Gpl",
-    r".*you can redistribute it and or modify it under the terms of (version [0-9.]+ of )?the gnu general public license.*": "GplGrant",
-    r"(this (work|file|program|software|project) is )?(released|licensed|distributed) under (the )?(cc|creative commons) (by( nc)?( sa| nd)?|attribution.*) [0-9.]+( international)?( license)?": "CreativeCommons",
+    UNDER + r"(?:(?<!lesser )(?<!library )(?<!affero )general public license|gpl).*": "Gpl",
+    REDISTRIBUTE + r"general public license.*": "GplGrant",
+    UNDER + r"(?:(?:lesser|library) general public license|lgpl).*": "Lgpl",
+    REDISTRIBUTE + r"(?:lesser|library) general public license.*": "LgplGrant",
+    r".*this version of the gnu lesser general public license incorporates .*": "LgplGrant",
+    UNDER + r"(?:affero general public license|agpl).*": "Agpl",
+    REDISTRIBUTE + r"affero general public license.*": "AgplGrant",
+    UNDER + r"(?:cc by|creative commons(?! zero| cc0| public domain)).*": "CreativeCommons",
+    UNDER + r"(?:cc0|cc zero|creative commons zero).*": "Cc0",
+    r".*to the extent possible under law .*waived all copyright and related or neighbou?ring rights.*": "Cc0",
+    r".*elects to apply cc0 to the work.*": "Cc0",
     r".*redistribution and use in source and binary forms with or without modification are permitted .*": "BsdGrant",
     r".*redistributions of source code must retain the above copyright notice.*": "BsdSource",
     r".*redistributions in binary form must reproduce the above copyright notice.*": "BsdBinary",
     r".*may be used to endorse or promote products .*": "BsdEndorse",
+    UNDER + r"(?:bsd (?:3|three) clause|(?:3|three) clause bsd|(?:new|modified|revised) bsd).*": "Bsd3Name",
+    UNDER + r"(?:bsd (?:2|two) clause|(?:2|two) clause bsd|simplified bsd|freebsd license).*": "Bsd2Name",
+    UNDER + r"(?<!clause )(?<!new )(?<!modified )(?<!revised )(?<!simplified )bsd license.*": "BsdName",
     r".*permission to use copy modify and( or)? distribute this software for any purpose .*": "IscGrant",
+    UNDER + r"isc(?: license.*|)": "IscName",
     r".*this source code form is subject to the terms of the mozilla public license v(ersion)? ?2\.0.*": "Mpl2",
+    UNDER + r"(?:mozilla public license|mpl)(?: version| v)? ?v?2(?:\.0)?(?![0-9.]).*": "Mpl2",
+    UNDER + r"(?:eclipse public license|epl).*": "Epl",
+    r".*this is free and unencumbered software released into the public domain.*": "UnlicenseGrant",
+    UNDER + r"unlicense.*": "UnlicenseName",
+    r".*permission is hereby granted free of charge to any person or organization obtaining a copy of the software .*": "BoostGrant",
+    UNDER + r"(?:boost (?:software )?license|bsl 1\.0).*": "BoostName",
+    r".*permission is granted to anyone to use this software for any purpose including commercial applications .*": "ZlibGrant",
+    UNDER + r"zlib(?:(?: libpng)? license.*|)": "ZlibName",
     r"(the software|this software) is provided .*as is.* warrant(y|ies).*": "NoWarranty",
     r".*spdx license identifier.*": "Spdx",
     r"all rights reserved": "AllRights",
@@ -48,10 +76,18 @@ RULES = {
     "MIT": "MitGrant MitNotice( NoWarranty)?|MitName",
     "Apache-2.0": "Apache2Name( Apache2Use)?( Apache2Copy)?",
     "GPL": "GplGrant|Gpl",
-    "BSD-3-Clause": "BsdGrant BsdSource BsdBinary BsdEndorse",
-    "BSD-2-Clause": "BsdGrant BsdSource BsdBinary",
-    "ISC": "IscGrant( NoWarranty)?",
+    "LGPL": "LgplGrant|Lgpl",
+    "AGPL": "AgplGrant|Agpl",
+    "BSD-3-Clause": "BsdGrant BsdSource BsdBinary BsdEndorse|Bsd3Name",
+    "BSD-2-Clause": "BsdGrant BsdSource BsdBinary|Bsd2Name",
+    "BSD": "BsdName",
+    "ISC": "IscGrant( NoWarranty)?|IscName",
     "MPL-2.0": "Mpl2",
+    "EPL": "Epl",
+    "Unlicense": "UnlicenseGrant|UnlicenseName",
+    "BSL-1.0": "BoostGrant|BoostName",
+    "Zlib": "ZlibGrant|ZlibName",
+    "CC0": "Cc0",
     "CC": "CreativeCommons",
     "SPDX": "Spdx",
 }
@@ -65,7 +101,7 @@ NOTICE_START = (
     r"|this\s+(?:work|file|program|software|project|source\s+code\s+form)\s+is\s"
 )
 SENTENCE_END = rf"\n{MARGIN}*\n|(?<!\b[vV])[.!?;:]+(?=\s|$)|\n(?={MARGIN}*+(?i:{NOTICE_START}))"
-HINT = r"(?i)licen[sc]e|licensed|copyright|permission|redistribut|rights reserved|warranty"
+HINT = r"(?i)licen[sc]e|licensed|copyright|permission|redistribut|rights reserved|warranty|unencumbered|cc0|(?:ed|ble)[\s*#/]+(?:[a-z]+ly\s+)?under\s"
 
 
 def find_licenses(
@@ -92,11 +128,15 @@ def find_licenses(
 
 
 def sentence_ids(text: Column, sentences: Mapping[str, str]) -> Column:
-    """Identifiers of the known sentences of a text; only sentences with a licence word are normalised."""
+    """Identifiers of the known sentences of a text; only sentences with a licence word are normalised.
+
+    A sentence that names several licences has an identifier for each, in the order of ``sentences``.
+    """
     likely = F.filter(F.split(text, SENTENCE_END), lambda s: s.rlike(HINT + "|(?i)spdx|subject to|provided|endorse|obtain|compliance"))
     plain = F.transform(likely, lambda s: F.trim(F.regexp_replace(F.lower(s), r"(?!(?<=[0-9])\.(?=[0-9]))[^a-z0-9]+", " ")))
-    known = F.transform(plain, lambda s: F.coalesce(*(F.when(s.rlike(f"^(?:{p})$"), i) for p, i in sentences.items())))
-    return F.array_compact(known)
+    plain = F.transform(plain, lambda s: F.replace(s, F.lit("licence"), F.lit("license")))
+    known = F.transform(plain, lambda s: F.array(*(F.when(s.rlike(f"^(?:{p})$"), F.lit(i)) for p, i in sentences.items())))
+    return F.array_compact(F.flatten(known))
 
 
 def match_rules(sequence: Column, rules: Mapping[str, str]) -> Column:
