@@ -21,12 +21,14 @@ from ledgerline.llm.simhash import simhash_groups
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that the quality network accepts.
+    """Documents that the quality network accepts; all of them if no label could be learned.
 
     An empty or null text is scored as one empty chunk.  Repeated rows are
     scored alike.
     """
     net = queries.fit_document_quality(spark, tables_dir, docs)
+    if not net.has_learned:
+        return docs
     return docs.where(quality_score(net, F.col("text")) >= queries.KEEP_QUALITY)
 
 

@@ -34,9 +34,13 @@ def cut_chunks(text: bytes) -> np.ndarray:
 
 @dataclass
 class ByteConvNet:
-    """Weights by name; all methods take chunks of bytes and the first chunk of each document."""
+    """Weights by name; all methods take chunks of bytes and the first chunk of each document.
+
+    ``has_learned`` is false if there was no label to learn from, so that scores mean nothing.
+    """
 
     weights: dict[str, np.ndarray]
+    has_learned: bool = True
 
     @classmethod
     def start(cls, seed: int) -> ByteConvNet:
@@ -168,6 +172,7 @@ def fit_quality(
         net = ByteConvNet.start(0)
         net.weights["out"] *= 0
         net.weights["out_bias"][0] = 20 * (2 * labels[0] - 1) if len(labels) else 0
+        net.has_learned = len(labels) > 0
         return net
     return train([bytes(r.text) for r in rows], labels)
 

@@ -30,6 +30,13 @@ def test_pipeline_keeps_one_of_each_group(spark, tmp_path):
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == docs.count()
 
 
+def test_quality_stage_without_labels_keeps_all(spark, tmp_path):
+    docs = spark.createDataFrame([(1, "stone river"), (2, ""), (None, None)], "doc_id long, text string")
+    for name, labels in {"none": [], "null": [(1, None)], "other": [(77, 0)]}.items():
+        spark.createDataFrame(labels, "doc_id long, quality int").write.parquet(f"{tmp_path}/{name}/labels.parquet")
+        assert corpus_pipeline.keep_good_quality(spark, docs, f"{tmp_path}/{name}").count() == 3
+
+
 def test_exact_groups_match_reference_sql(spark, tiny):
     found = {tuple(r) for r in queries.exact_document_groups(spark, tiny).collect()}
     sql = queries_sql.EXACT_DOCUMENT_GROUPS_SQL.replace("FROM documents", f"FROM '{tiny}/documents.parquet'")
