@@ -6,7 +6,7 @@ Everything is a column expression, so a scan is one pass without a shuffle.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -27,13 +27,18 @@ ENTROPY = "entropy"
 
 # Character classes of random-looking strings, and the least entropy in bits per
 # character of their most varied window.  Random strings of 20 characters have
-# about 3.3 bits (hexadecimal) and 4.1 bits (base64).
+# about 3.4 bits (hexadecimal), 3.8 bits (base32, base36) and 4.0 bits (base64).
+# Classes without separators are also looked for in the runs between separators,
+# such as the value in ``name=value``.
 WINDOW = 20
 CANDIDATE = rf"[A-Za-z0-9+/_=-]{{{WINDOW},}}"
-CLASSES = {
+RUN = rf"[A-Za-z0-9]{{{WINDOW},}}"
+RUN_CLASSES = {
     r"^(?=.*[0-9])(?=.*[A-Fa-f])[0-9A-Fa-f]+$": 2.9,
-    r"^(?=.*[0-9])(?=.*[A-Z])(?=.*[a-z]).+$": 3.7,
+    r"^(?=.*[0-9])(?=.*[a-z])[0-9a-z]+$": 3.35,
+    r"^(?=.*[0-9])(?=.*[A-Z])[0-9A-Z]+$": 3.35,
 }
+CLASSES = RUN_CLASSES | {r"^(?=.*[0-9])(?=.*[A-Z])(?=.*[a-z]).+$": 3.7}
 # Well-known harmless strings: UUIDs, counting sequences, documentation examples.
 ALLOWED = (
     r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",
@@ -51,8 +56,9 @@ def find_secrets(
     ``start``, ``place``, ``kind`` and ``end`` in code points (end exclusive),
     by start.  Matches of one pattern never overlap; those of different kinds
     may.  Random-looking strings (kind ``entropy``) are listed only where no
-    pattern matched and nothing in ``allowed`` occurs.  A null or empty text
-    has no spans.  Null ids and repeated rows stay as they are, and other
+    pattern matched and nothing in ``allowed`` occurs; where only runs between
+    separators look random, these are listed.  A null or empty text has no
+    spans.  Null ids and repeated rows stay as they are, and other
     columns are ignored.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
@@ -61,12 +67,21 @@ def find_secrets(
         F.col(id_col).alias("doc_id"), *columns, pattern_spans(text, ENTROPY, CANDIDATE, 0, WINDOW, True).alias("strings")
     ).select("doc_id", F.flatten(F.array(*(f"found_{i}" for i in range(len(columns))))).alias("known"), "strings")
 
-    def is_secret(string: Column) -> Column:
+    def is_secret(string: Column, classes: Mapping[str, float]) -> Column:
         apart = ~F.exists("known", lambda s: (s["start"] < string["end"]) & (string["start"] < s["end"]))
-        suppressed = reduce(Column.__or__, (string["match"].rlike(a) for a in allowed), F.lit(False))
-        return apart & ~suppressed & looks_random(string["match"])
+        return apart & looks_random(string["match"], classes)
 
-    spans = F.array_sort(F.concat("known", F.filter("strings", is_secret)))
+    def random_parts(string: Column) -> Column:
+        runs = F.transform(
+            pattern_spans(string["match"], ENTROPY, RUN, 0, WINDOW, True),
+            lambda r: r.withField("start", r["start"] + string["start"]).withField("end", r["end"] + string["start"]),
+        )
+        return F.when(is_secret(string, CLASSES), F.array(string)).otherwise(
+            F.filter(runs, lambda r: is_secret(r, RUN_CLASSES))
+        )
+
+    strings = F.filter("strings", lambda s: ~reduce(Column.__or__, (s["match"].rlike(a) for a in allowed), F.lit(False)))
+    spans = F.array_sort(F.concat("known", F.flatten(F.transform(strings, random_parts))))
     return found.select("doc_id", F.transform(spans, lambda s: s.dropFields("match")).alias("spans"))
 
 
@@ -102,10 +117,10 @@ def pattern_spans(
     return F.when(F.size(matches) > 0, F.aggregate(lengths, start, add)["spans"]).otherwise(F.array().cast(empty))
 
 
-def looks_random(string: Column) -> Column:
+def looks_random(string: Column, classes: Mapping[str, float] = CLASSES) -> Column:
     """Whether the string belongs to a character class and has a window of that class's entropy."""
     entropy = window_entropy(string)
-    least = F.coalesce(*(F.when(string.rlike(pattern), bits) for pattern, bits in CLASSES.items()))
+    least = F.coalesce(*(F.when(string.rlike(pattern), bits) for pattern, bits in classes.items()))
     return F.when(least.isNotNull(), entropy >= least).otherwise(False)
 
 
