@@ -12,7 +12,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import bpe, exact_dups, langid, license_scan, mixing, quality, secret_scan, simhash, vector_dups
+from ledgerline.llm import (
+    bpe, exact_dups, importance, langid, license_scan, line_dups, mixing, quality, secret_scan, simhash, vector_dups,
+)
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 KEEP_QUALITY = 0.7
@@ -111,3 +113,16 @@ def token_digests(spark: SparkSession, docs: DataFrame, vocabulary: str | None =
     """:func:`document_tokens` for given documents."""
     path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
     return bpe.Tokenizer(spark, path).round_trip(docs)
+
+
+def shared_line_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Line counts of each document, and a digest of its text without lines that a later document keeps."""
+    docs = _table(spark, tables_dir, "documents")
+    bitmaps = line_dups.keep_bitmaps(docs, least_chars=40, least_docs=5)
+    return line_dups.apply_bitmaps(docs, bitmaps).select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def benchmark_like_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn to resemble the benchmark; every document with its weight and score."""
+    docs, target = _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark")
+    return importance.draw_like_target(docs, target, longest=1, buckets=10_000, least_words=20, percent=10, seed=2024)

@@ -14,3 +14,32 @@ SELECT doc_id,
 FROM texts
 WINDOW same AS (PARTITION BY lowered)
 """
+
+SHARED_LINE_DEDUP_SQL = r"""
+WITH lines AS (
+    SELECT doc_id, unnest(l) AS line, generate_subscripts(l, 1) AS position
+    FROM (SELECT doc_id, string_split(coalesce(text, ''), chr(10)) AS l FROM documents)
+),
+keyed AS (
+    SELECT *, translate(trim(line, chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || ' '),
+                        'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS key
+    FROM lines
+),
+shared AS (
+    SELECT key, max(doc_id) AS keeper
+    FROM keyed
+    WHERE length(key) >= 40
+    GROUP BY key
+    HAVING count(DISTINCT doc_id) >= 5
+),
+marked AS (
+    SELECT doc_id, position, line, keeper IS NOT NULL AND keeper <> doc_id AS dropped
+    FROM keyed LEFT JOIN shared USING (key)
+)
+SELECT doc_id,
+       count(*) AS n_lines,
+       count(*) FILTER (dropped) AS n_dropped,
+       sha256(coalesce(string_agg(line, chr(10) ORDER BY position) FILTER (NOT dropped), '')) AS kept_sha256
+FROM marked
+GROUP BY doc_id
+"""
