@@ -56,7 +56,7 @@ TRANSACTION_COLUMNS = [
     "foreign_transaction", "location_mismatch", "device_trust_score", "cardholder_age", "is_fraud",
     "cardholder_id", "event_ts",
 ]
-NUMBERED_COLUMNS = TRANSACTION_COLUMNS[:-2]
+RISK_COLUMNS = ["file", "line_no", "merchant_category", "risk_score", "risk_level"]
 ENRICHED_COLUMNS = [
     "file", "line_no", "transaction_id", "cardholder_id", "event_ts", "merchant_category",
     "amount", "is_fraud", "merchant_risk_score", "risk_tier",
@@ -89,22 +89,33 @@ def risk_tier(score: Column) -> Column:
 
 def parse_card_lines(lines: DataFrame) -> DataFrame:
     """Full-width transaction rows, typed; fails the job on any malformed number."""
-    tid = F.col("transaction_id")
-    return _checked_transactions(lines, CARD_MIN_FIELDS).select(
-        *NUMBERED_COLUMNS,
-        cardholder_of(tid).alias("cardholder_id"),
-        event_time_of(tid, F.col("transaction_hour")).alias("event_ts"),
-    )
+    return flag_card_lines(lines).where("reject_reason IS NULL").select(*TRANSACTION_COLUMNS)
 
 
 def parse_card_feed_lines(lines: DataFrame) -> DataFrame:
     """As :func:`parse_card_lines`, for lines that end with a cardholder and an event time.
 
     A malformed number fails the job; a row without a valid event time is dropped.
+    ``landed_at`` is kept when the input has it.
     """
+    extra = ["landed_at"] if "landed_at" in lines.columns else []
+    return flag_card_feed_lines(lines).where("reject_reason IS NULL").select(*TRANSACTION_COLUMNS, *extra)
+
+
+def flag_card_lines(lines: DataFrame) -> DataFrame:
+    """Every data line with its typed fields and ``reject_reason``: ``short``, or NULL for a transaction."""
+    tid = F.col("transaction_id")
+    return _checked_transactions(lines, CARD_MIN_FIELDS).withColumns({
+        "cardholder_id": cardholder_of(tid), "event_ts": event_time_of(tid, F.col("transaction_hour"))
+    })
+
+
+def flag_card_feed_lines(lines: DataFrame) -> DataFrame:
+    """As :func:`flag_card_lines`, for lines with an event time; ``reject_reason`` may be ``bad_time``."""
     timed = _checked_transactions(lines, FEED_MIN_FIELDS, {"cardholder_id": 10, "_event_time": 11})
-    typed = materialize(timed, [*NUMBERED_COLUMNS, "cardholder_id"], [parse_event_time(F.col("_event_time")).alias("event_ts")])
-    return typed.where("event_ts IS NOT NULL")
+    typed = materialize(timed, [c for c in timed.columns if c != "_event_time"], [parse_event_time(F.col("_event_time")).alias("event_ts")])
+    bad_time = F.when(F.col("event_ts").isNull(), F.lit("bad_time"))
+    return typed.withColumn("reject_reason", F.coalesce("reject_reason", bad_time))
 
 
 def _checked_transactions(lines: DataFrame, min_fields: int, texts: dict[str, int] = {}) -> DataFrame:
@@ -112,7 +123,7 @@ def _checked_transactions(lines: DataFrame, min_fields: int, texts: dict[str, in
     records = split_records(lines, CARD_HEADERS)
     texts = materialize(
         records,
-        ["file", "line_no"],
+        list(lines.columns),
         [
             n_fields().alias("n_fields"),
             *[field(i).alias(f"_{n}") for n, i in {**INTEGER_FIELDS, **DECIMAL_FIELDS}.items()],
@@ -121,27 +132,27 @@ def _checked_transactions(lines: DataFrame, min_fields: int, texts: dict[str, in
     )
     raw = materialize(
         texts,
-        ["file", "line_no", "n_fields", *text_fields],
+        [*lines.columns, "n_fields", *text_fields],
         [
             *[parse_long(F.col(f"_{n}")).alias(n) for n in INTEGER_FIELDS],
             *[double_or_null(F.col(f"_{n}")).alias(f"_{n}") for n in DECIMAL_FIELDS],
         ],
     )
     parsed = raw.select(
-        "file", "line_no", "n_fields", *INTEGER_FIELDS,
+        *lines.columns, "n_fields", *INTEGER_FIELDS,
         *[finite(F.col(f"_{n}")).alias(n) for n in DECIMAL_FIELDS],
         *text_fields,
     )
-    numbers = [*INTEGER_FIELDS, *DECIMAL_FIELDS]
-    ok = F.lit(True)
-    for n in numbers:
-        ok = ok & F.col(n).isNotNull()
+    short = F.col("n_fields") < min_fields
+    numbers_ok = F.lit(True)
+    for n in [*INTEGER_FIELDS, *DECIMAL_FIELDS]:
+        numbers_ok = numbers_ok & F.col(n).isNotNull()
     return fail_unless(
         parsed,
-        F.col("n_fields") >= min_fields,
-        ok,
+        F.lit(True),
+        short | numbers_ok,
         F.concat(F.lit("malformed number in card transaction line "), F.col("file"), F.lit(":"), F.col("line_no").cast("string")),
-    )
+    ).withColumn("reject_reason", F.when(short, F.lit("short")))
 
 
 def card_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -158,10 +169,15 @@ def ingest_card_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def parse_risk_lines(lines: DataFrame) -> DataFrame:
     """Lookup rows ``file, line_no, merchant_category, risk_score, risk_level``; a bad score fails."""
+    return flag_risk_lines(lines).where("reject_reason IS NULL").select(*RISK_COLUMNS)
+
+
+def flag_risk_lines(lines: DataFrame) -> DataFrame:
+    """Every data line with its fields and ``reject_reason``: ``short``, or NULL for a lookup row."""
     records = split_records(lines, RISK_HEADERS)
     parsed = materialize(
         records,
-        ["file", "line_no"],
+        list(lines.columns),
         [
             n_fields().alias("n_fields"),
             field(0).alias("merchant_category"),
@@ -169,13 +185,13 @@ def parse_risk_lines(lines: DataFrame) -> DataFrame:
             field(2).alias("risk_level"),
         ],
     )
-    checked = fail_unless(
+    short = F.col("n_fields") < RISK_MIN_FIELDS
+    return fail_unless(
         parsed,
-        F.col("n_fields") >= RISK_MIN_FIELDS,
-        F.col("risk_score").isNotNull(),
+        F.lit(True),
+        short | F.col("risk_score").isNotNull(),
         F.concat(F.lit("malformed risk score in line "), F.col("file"), F.lit(":"), F.col("line_no").cast("string")),
-    )
-    return checked.drop("n_fields")
+    ).withColumn("reject_reason", F.when(short, F.lit("short")))
 
 
 def merchant_risk_lookup(lines: DataFrame) -> DataFrame:

@@ -2,62 +2,51 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions.numbers import parse_double, parse_long
-from ledgerline.functions.text import csv_fields, decode_field, starts_with_any, strip_ws
+from ledgerline.functions.text import csv_fields, decode_field, strip_ws
 from ledgerline.operators.joins import join_lookup
 from ledgerline.plans import cards, clicks, retail, staff
 from ledgerline.session import fresh_path, use_utc
 from ledgerline.sources.lines import read_fact_lines
-from ledgerline.sources.records import split_records
 
 
 @dataclass(frozen=True)
 class Dataset:
     """How one kind of landed file is loaded.
 
-    ``accepted`` gives the typed rows of valid lines and ``rejected`` the other
-    data lines with a ``reason``.  ``table`` turns accepted rows into the table to
-    store, where that differs.
+    ``parse`` gives every data line with its typed fields and a ``reject_reason``,
+    which is NULL for a valid line.  ``columns`` are those of the typed table, and
+    ``table`` reduces the valid rows where one row per line is not wanted.
     """
 
     lines: str
-    headers: tuple[str, ...]
-    accepted: Callable[[DataFrame], DataFrame]
-    rejected: Callable[[DataFrame], DataFrame]
+    parse: Callable[[DataFrame], DataFrame]
+    columns: Sequence[str]
     table: Callable[[DataFrame], DataFrame] = lambda rows: rows
 
 
-def _flagged(parse: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame], DataFrame]:
-    """Rejected lines of a parser that gives the reason itself."""
-    return lambda lines: parse(lines).where("reject_reason IS NOT NULL").withColumn("reason", F.col("reject_reason"))
-
-
-def _short(headers: tuple[str, ...], min_fields: int) -> Callable[[DataFrame], DataFrame]:
-    """Rejected lines where too few fields are the only reason."""
-    return lambda lines: split_records(lines, headers).where(F.col("n_fields") < min_fields).withColumn("reason", F.lit("short"))
+def _full_width_sales(lines: DataFrame) -> DataFrame:
+    """Retail lines, where too few fields are the only reason to reject one."""
+    reason = F.when(F.col("n_fields") < retail.MIN_FIELDS, F.lit("short"))
+    return retail.parse_retail_lines(lines).withColumn("reject_reason", reason)
 
 
+RETAIL_COLUMNS = ("file", "line_no", *retail.FIELDS)
 # A bad number in a card transaction fails the load, so they come first.  The short list of risks is checked before them.
 DATASETS = {
-    "card_transactions": Dataset(
-        "card_lines", cards.CARD_HEADERS, cards.parse_card_lines, _short(cards.CARD_HEADERS, cards.CARD_MIN_FIELDS)
-    ),
-    "merchant_risk": Dataset(
-        "risk_lines", cards.RISK_HEADERS, cards.parse_risk_lines,
-        _short(cards.RISK_HEADERS, cards.RISK_MIN_FIELDS), cards.merchant_risk_lookup,
-    ),
-    "employees": Dataset("staff_lines", staff.HEADER_PREFIXES, staff.employees, _flagged(staff.parse_staff_lines)),
-    "retail_sales": Dataset(
-        "retail_lines", retail.HEADER_PREFIXES, retail.full_width_sales, _short(retail.HEADER_PREFIXES, retail.MIN_FIELDS)
-    ),
-    "clickstream": Dataset("click_lines", clicks.HEADER_PREFIXES, clicks.valid_events, _flagged(clicks.parse_click_lines)),
+    "card_transactions": Dataset("card_lines", cards.flag_card_lines, cards.TRANSACTION_COLUMNS),
+    "merchant_risk": Dataset("risk_lines", cards.flag_risk_lines, cards.RISK_COLUMNS, cards.merchant_risk_lookup),
+    "employees": Dataset("staff_lines", staff.parse_staff_lines, staff.COLUMNS),
+    "retail_sales": Dataset("retail_lines", _full_width_sales, RETAIL_COLUMNS),
+    "clickstream": Dataset("click_lines", clicks.parse_click_lines, clicks.EVENT_COLUMNS),
 }
 
 
@@ -69,32 +58,41 @@ def load_files(landed: dict[str, DataFrame], output: str) -> DataFrame:
     many lines were skipped (blank or header), loaded and rejected.  A bad number
     in a full-width card transaction or risk score fails the load with no output.
     """
-    use_utc(next(iter(landed.values())).sparkSession)
+    spark = next(iter(landed.values())).sparkSession
+    use_utc(spark)
     if "merchant_risk" in landed:
-        DATASETS["merchant_risk"].accepted(landed["merchant_risk"]).write.format("noop").mode("overwrite").save()
-    return reduce(DataFrame.unionByName, [_load(name, landed[name], output) for name in DATASETS if name in landed])
-
-
-def _load(name: str, lines: DataFrame, output: str) -> DataFrame:
-    spark, dataset = lines.sparkSession, DATASETS[name]
-    accepted = dataset.accepted(lines)
-    typed, rejected = f"{output}/{name}", f"{output}/{name}_rejected"
-    dataset.table(accepted).write.parquet(typed)
-    dataset.rejected(lines).select("file", "line_no", "line", "reason").write.parquet(rejected)
-
-    text = strip_ws(F.coalesce("line", F.lit("")))
-    skipped = (text == "") | starts_with_any(text, dataset.headers)
-    # The stored table has one row per line unless it was reduced.
-    stored = spark.read.parquet(typed)
-    loaded = stored if "file" in stored.columns else accepted
-    zero, one = F.lit(0).cast("bigint"), F.lit(1).cast("bigint")
-    counts = (
-        lines.select("file", one.alias("lines"), skipped.cast("bigint").alias("skipped"), zero.alias("loaded"), zero.alias("rejected"))
-        .union(loaded.select("file", zero, zero, one, zero))
-        .union(spark.read.parquet(rejected).select("file", zero, zero, zero, one))
-    )
-    sums = [F.sum(c).alias(c) for c in ("lines", "skipped", "loaded", "rejected")]
-    return counts.groupBy(F.lit(name).alias("dataset"), "file").agg(*sums)
+        DATASETS["merchant_risk"].parse(landed["merchant_risk"]).write.format("noop").mode("overwrite").save()
+
+    def writer(name: str) -> Callable[[DataFrame, str], None]:
+        return lambda rows, kind: rows.write.parquet(f"{output}/{name}{kind}")
+
+    for name, dataset in DATASETS.items():
+        if name in landed:
+            split_load(landed[name], dataset, writer(name))
+    counts = [
+        spark.read.parquet(f"{output}/{name}_counts").select(F.lit(name).alias("dataset"), "*") for name in DATASETS if name in landed
+    ]
+    return reduce(DataFrame.unionByName, counts)
+
+
+def split_load(lines: DataFrame, dataset: Dataset, write: Callable[[DataFrame, str], None]) -> None:
+    """Parse lines once and ``write`` three tables: typed rows, ``_rejected`` lines, and ``_counts`` per file.
+
+    The typed rows come first: if a bad number fails them, nothing is written.
+    """
+    parsed = dataset.parse(lines).persist(StorageLevel.DISK_ONLY)
+    try:
+        valid = F.col("reject_reason").isNull()
+        write(dataset.table(parsed.where(valid).select(*dataset.columns)), "")
+        write(parsed.where(~valid).select("file", "line_no", "line", F.col("reject_reason").alias("reason")), "_rejected")
+        found = parsed.groupBy("file").agg(F.count_if(valid).alias("loaded"), F.count_if(~valid).alias("rejected"))
+        n_lines = lines.groupBy("file").agg(F.count("*").alias("lines"))
+        loaded, rejected = (F.coalesce(c, F.lit(0)).alias(c) for c in ("loaded", "rejected"))
+        # All other lines are blank or headers.
+        counts = n_lines.join(found, "file", "left").select("file", "lines", loaded, rejected)
+        write(counts.select("file", "lines", (F.col("lines") - F.col("loaded") - F.col("rejected")).alias("skipped"), "loaded", "rejected"), "_counts")
+    finally:
+        parsed.unpersist()
 
 
 def load_landed_files(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:

@@ -94,12 +94,27 @@ def start_per_batch(
     return _start(df, df.writeStream.foreachBatch(_batch_writer(output, transform)), checkpoint, pace)
 
 
+def start_batch_step(
+    df: DataFrame, checkpoint: str, step: Callable[[DataFrame, int], None], mode: str = "append", pace: Pace = Pace()
+) -> StreamingQuery:
+    """Run ``step`` with the rows and the number of every micro-batch.
+
+    A batch that was stopped halfway is run again with the same rows and number, so
+    ``step`` must leave the same result when it is repeated.
+    """
+    return _start(df, df.writeStream.foreachBatch(step).outputMode(mode), checkpoint, pace)
+
+
+def write_batch(rows: DataFrame, output: str, batch_id: int) -> None:
+    """Write the rows of a micro-batch to its own folder, replacing what an earlier attempt left there."""
+    rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
+
+
 def _batch_writer(
     output: str, transform: Callable[[DataFrame], DataFrame] = lambda batch: batch
 ) -> Callable[[DataFrame, int], None]:
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = transform(batch).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        rows.write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
+        write_batch(transform(batch), output, batch_id)
 
     return write
 
