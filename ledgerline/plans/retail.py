@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerline.functions.numbers import double_or_null, exact_sum, finite, merged_sum, rounded_total
+from ledgerline.functions.numbers import double_or_null, exact_parts, exact_sum, finite, merged_sum, rounded_total
 from ledgerline.operators.aggregates import grand_totals
 from ledgerline.operators.reports import first_n
 from ledgerline.plans.common import materialize
@@ -212,3 +212,32 @@ def customer_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame
         (F.col("active_customers") / F.col("cohort_customers")).alias("retention"),
         rounded_total(F.col("_amount"), 2).alias("total_amount"),
     )
+
+
+def category_sales_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly revenue per category against the month before and the year before, with the year to date.
+
+    Categories have a row for every month from their first sale to their last; a
+    month without sales counts as 0.
+    """
+    monthly = retail_monthly_sales(spark, tables_dir).select(
+        "product_category", F.make_date("year", F.col("month").cast("int"), F.lit(1)).alias("month_start"), "total_amount"
+    )
+    every = F.explode(F.sequence(F.min("month_start"), F.max("month_start"), F.expr("INTERVAL 1 MONTH"))).alias("month_start")
+    months = monthly.groupBy("product_category").agg(every)
+    filled = months.join(monthly, ["product_category", "month_start"], "left").withColumn("total_amount", F.coalesce("total_amount", F.lit(0.0)))
+
+    by_month = Window.partitionBy("product_category").orderBy("month_start")
+    this_year = Window.partitionBy("product_category", F.year("month_start")).orderBy("month_start")
+    so_far = F.struct(*(F.sum(part).over(this_year).alias(name) for name, part in exact_parts(F.col("total_amount")).items()))
+
+    def growth(since: str) -> Column:
+        return F.when(F.col(since) != 0, F.col("total_amount") / F.col(since) - 1)
+
+    return filled.select(
+        "product_category", "month_start", "total_amount", so_far.alias("_so_far"),
+        F.lag("total_amount").over(by_month).alias("previous_month_amount"), F.lag("total_amount", 12).over(by_month).alias("last_year_amount"),
+    ).select(
+        "product_category", "month_start", "total_amount", rounded_total(F.col("_so_far"), 2).alias("year_to_date"),
+        "previous_month_amount", "last_year_amount", growth("previous_month_amount").alias("month_growth"), growth("last_year_amount").alias("year_growth"),
+    )

@@ -64,3 +64,27 @@ SELECT cohort_month, CAST(datediff('month', cohort_month, bought) AS INTEGER) AS
        CAST(round(sum(amount_exact), 2) AS DOUBLE) AS total_amount
 FROM sales JOIN cohorts USING (customer_id) JOIN sizes USING (cohort_month)
 GROUP BY cohort_month, months_since, cohort_customers"""
+
+CATEGORY_SALES_GROWTH_SQL = f"""
+WITH monthly AS (
+    SELECT product_category, make_date(year, CAST(month AS INTEGER), 1) AS month_start, total_amount FROM ({RETAIL_MONTHLY_SALES_SQL})
+),
+months AS (
+    SELECT product_category, CAST(unnest(generate_series(min(month_start), max(month_start), INTERVAL 1 MONTH)) AS DATE) AS month_start
+    FROM monthly GROUP BY product_category
+),
+filled AS (
+    SELECT product_category, month_start, coalesce(total_amount, 0) AS total_amount
+    FROM months LEFT JOIN monthly USING (product_category, month_start)
+),
+compared AS (
+    SELECT *,
+           CAST(round(sum(CAST(total_amount AS DECIMAL(38,10))) OVER (PARTITION BY product_category, year(month_start) ORDER BY month_start), 2) AS DOUBLE) AS year_to_date,
+           lag(total_amount) OVER by_month AS previous_month_amount,
+           lag(total_amount, 12) OVER by_month AS last_year_amount
+    FROM filled WINDOW by_month AS (PARTITION BY product_category ORDER BY month_start)
+)
+SELECT product_category, month_start, total_amount, year_to_date, previous_month_amount, last_year_amount,
+       CASE WHEN previous_month_amount <> 0 THEN total_amount / previous_month_amount - 1 END AS month_growth,
+       CASE WHEN last_year_amount <> 0 THEN total_amount / last_year_amount - 1 END AS year_growth
+FROM compared"""

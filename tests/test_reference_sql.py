@@ -6,7 +6,7 @@ import pytest
 
 from tests.compare import duck, rows
 
-MODULES = ["staff", "retail", "clicks", "cards"]
+MODULES = ["staff", "retail", "clicks", "cards", "products"]
 
 
 def _pairs():
