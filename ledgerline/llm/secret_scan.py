@@ -6,7 +6,7 @@ Everything is a column expression, so a scan is one pass without a shuffle.
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -47,6 +47,12 @@ ALLOWED = (
 )
 
 
+# A scan of an array copies its state at every step, so long arrays are scanned in blocks.
+BLOCK = 256
+SPAN = "struct<start:int,place:int,end:int,kind:string,match:string>"
+CANDIDATE_PLACE, RUN_PLACE = len(PATTERNS), len(PATTERNS) + 1
+
+
 def find_secrets(
     docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", allowed: Sequence[str] = ALLOWED
 ) -> DataFrame:
@@ -60,33 +66,90 @@ def find_secrets(
     separators look random, these are listed.  A null or empty text has no
     spans.  Null ids and repeated rows stay as they are, and other
     columns are ignored.
+
+    The time grows in proportion to the text, also with a single string or
+    hundreds of thousands of matches in it.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
-    columns = [pattern_spans(text, k, *rule).alias(f"found_{i}") for i, (k, rule) in enumerate(PATTERNS.items())]
     found = docs.select(
-        F.col(id_col).alias("doc_id"), *columns, pattern_spans(text, ENTROPY, CANDIDATE, 0, WINDOW, True).alias("strings")
-    ).select("doc_id", F.flatten(F.array(*(f"found_{i}" for i in range(len(columns))))).alias("known"), "strings")
+        F.col(id_col).alias("doc_id"),
+        F.concat(*(pattern_spans(text, k, i, *rule) for i, (k, rule) in enumerate(PATTERNS.items()))).alias("known"),
+        pattern_spans(text, ENTROPY, CANDIDATE_PLACE, CANDIDATE, 0, WINDOW, True).alias("strings"),
+        pattern_spans(text, ENTROPY, RUN_PLACE, RUN, 0, WINDOW, True).alias("runs"),
+    )
+    random = F.when(F.size("strings") > 0, random_strings(F.col("known"), F.concat("strings", "runs"), allowed)).otherwise(F.array().cast(f"array<{SPAN}>"))
+    spans = F.array_sort(F.concat("known", random))
+    return found.select("doc_id", F.transform(spans, lambda s: s.dropFields("match")).alias("spans"))
 
-    def is_secret(string: Column, classes: Mapping[str, float]) -> Column:
-        apart = ~F.exists("known", lambda s: (s["start"] < string["end"]) & (string["start"] < s["end"]))
-        return apart & looks_random(string["match"], classes)
 
-    def random_parts(string: Column) -> Column:
-        runs = F.transform(
-            pattern_spans(string["match"], ENTROPY, RUN, 0, WINDOW, True),
-            lambda r: r.withField("start", r["start"] + string["start"]).withField("end", r["end"] + string["start"]),
-        )
-        return F.when(is_secret(string, CLASSES), F.array(string)).otherwise(
-            F.filter(runs, lambda r: is_secret(r, RUN_CLASSES))
+def random_strings(known: Column, strings: Column, allowed: Sequence[str]) -> Column:
+    """Of candidate strings and their runs, the spans that look random and overlap no known span.
+
+    A run counts only if its string neither looks random nor is allowed.  Sorted by
+    start, a span overlaps a known one if an earlier known span ends after its
+    start, or the next known span starts before its end.
+    """
+    def is_known(span: Column) -> Column:
+        return span["place"] < CANDIDATE_PLACE
+
+    def apart(spans: Column) -> Column:
+        ends = F.transform(spans, lambda s: F.when(is_known(s), s["end"]).otherwise(0))
+        starts = F.transform(F.reverse(spans), lambda s: F.when(is_known(s), s["start"]).otherwise(1 << 30))
+        last_end = running(ends, F.lit(0), F.greatest)
+        next_start = F.reverse(running(starts, F.lit(1 << 30), F.least))
+        placed = F.arrays_zip(spans.alias("span"), last_end.alias("last_end"), next_start.alias("next_start"))
+        is_apart = F.transform(placed, lambda p: F.struct(
+            p["span"].alias("span"), ((p["last_end"] <= p["span"]["start"]) & (p["next_start"] >= p["span"]["end"])).alias("apart")
+        ))
+        return F.filter(is_apart, lambda p: ~is_known(p["span"]))
+
+    def judge(p: Column) -> Column:
+        """Whether the span is listed, and for a whole string also whether that settles its runs."""
+        whole, match = p["span"]["place"] == CANDIDATE_PLACE, p["span"]["match"]
+        harmless = reduce(Column.__or__, (match.rlike(a) for a in allowed), F.lit(False))
+        listed = F.when(whole, ~harmless & p["apart"] & looks_random(match, CLASSES)).otherwise(p["apart"])
+        return F.struct(p["span"].alias("span"), listed.alias("listed"), F.when(whole, listed | harmless).alias("settled"))
+
+    def choose(judged: Column) -> Column:
+        settled = running(F.transform(judged, lambda j: j["settled"]), F.lit(None).cast("boolean"), lambda a, b: F.coalesce(b, a))
+        pairs = F.arrays_zip(judged.alias("j"), settled.alias("settled"))
+        left = F.filter(pairs, lambda p: p["j"]["listed"] & (
+            (p["j"]["span"]["place"] == CANDIDATE_PLACE) | (~p["settled"] & looks_random(p["j"]["span"]["match"], RUN_CLASSES))
+        ))
+        return F.transform(left, lambda p: p["j"]["span"].withField("place", F.lit(CANDIDATE_PLACE)))
+
+    return bind(bind(F.array_sort(F.concat(known, strings)), lambda spans: F.transform(apart(spans), judge)), choose)
+
+
+def bind(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once, however often ``body`` names it."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
+def running(values: Column, start: Column, merge: Callable[[Column, Column], Column]) -> Column:
+    """For each element of an array, ``start`` merged with all elements before it."""
+
+    def scan(part: Column) -> Column:
+        empty = F.slice(F.array(start), 1, 0)
+        return F.aggregate(
+            part, F.struct(start.alias("total"), empty.alias("before")),
+            lambda s, x: F.struct(merge(s["total"], x).alias("total"), F.array_append(s["before"], s["total"]).alias("before")),
         )
 
-    strings = F.filter("strings", lambda s: ~reduce(Column.__or__, (s["match"].rlike(a) for a in allowed), F.lit(False)))
-    spans = F.array_sort(F.concat("known", F.flatten(F.transform(strings, random_parts))))
-    return found.select("doc_id", F.transform(spans, lambda s: s.dropFields("match")).alias("spans"))
+    def join_blocks(blocks: Column) -> Column:
+        offsets = scan(F.transform(blocks, lambda b: b["total"]))["before"]
+        pairs = F.arrays_zip(blocks.alias("block"), offsets.alias("offset"))
+        return F.flatten(F.transform(pairs, lambda p: F.transform(p["block"]["before"], lambda v: merge(p["offset"], v))))
+
+    def in_blocks(values: Column) -> Column:
+        firsts = F.sequence(F.lit(1), F.greatest(F.size(values), F.lit(1)), F.lit(BLOCK))
+        return F.transform(firsts, lambda i: scan(F.slice(values, i, BLOCK)))
+
+    return bind(bind(values, in_blocks), join_blocks)
 
 
 def pattern_spans(
-    text: Column, kind: str, pattern: str, group: int, least: int, keep_match: bool = False
+    text: Column, kind: str, place: int, pattern: str, group: int, least: int, keep_match: bool = False
 ) -> Column:
     """Leftmost matches of ``pattern`` that do not overlap and whose ``group`` has ``least`` characters.
 
@@ -96,57 +159,73 @@ def pattern_spans(
     """
     matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     secrets = matches if group == 0 else F.regexp_extract_all(text, F.lit(pattern), F.lit(group))
-    lengths = F.transform(
-        F.arrays_zip(matches.alias("match"), secrets.alias("secret"), F.split(text, pattern, -1).alias("gap")),
-        lambda x: F.struct(F.length(x["gap"]).alias("gap"), x["match"].alias("match"), F.length(x["secret"]).alias("secret")),
-    )
-    place = 3 if kind == ENTROPY else list(PATTERNS).index(kind)
-    empty = "array<struct<start:int,place:int,end:int,kind:string,match:string>>"
-
-    def add(done: Column, x: Column) -> Column:
-        start = done["at"] + x["gap"]
-        end = start + F.length(x["match"])
-        match = x["match"] if keep_match else F.lit(None).cast("string")
-        span = F.struct(
-            start.alias("start"), F.lit(place).alias("place"), end.alias("end"), F.lit(kind).alias("kind"), match.alias("match")
-        )
-        spans = F.when(x["secret"] >= least, F.array_append(done["spans"], span)).otherwise(done["spans"])
-        return F.struct(F.coalesce(end, done["at"]).alias("at"), spans.alias("spans"))
+    parts = F.arrays_zip(matches.alias("match"), secrets.alias("secret"), F.split(text, pattern, -1).alias("gap"))
+    lengths = F.transform(parts, lambda x: F.struct(
+        F.length(x["gap"]).alias("gap"), F.coalesce(F.length(x["match"]), F.lit(0)).alias("length"),
+        F.length(x["secret"]).alias("secret"), (x["match"] if keep_match else F.lit(None).cast("string")).alias("match"),
+    ))
+
+    def place_all(lengths: Column) -> Column:
+        before = running(F.transform(lengths, lambda x: x["gap"] + x["length"]), F.lit(0), lambda a, b: a + b)
+        # The text after the last match has no secret, so it is left out here.
+        long_enough = F.filter(F.arrays_zip(lengths.alias("x"), before.alias("before")), lambda p: p["x"]["secret"] >= least)
+        return F.transform(long_enough, lambda p: bind(p["before"] + p["x"]["gap"], lambda start: F.struct(
+            start.alias("start"), F.lit(place).alias("place"), (start + p["x"]["length"]).alias("end"),
+            F.lit(kind).alias("kind"), p["x"]["match"].alias("match"),
+        )))
 
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(empty).alias("spans"))
-    return F.when(F.size(matches) > 0, F.aggregate(lengths, start, add)["spans"]).otherwise(F.array().cast(empty))
+    return F.when(text.rlike(pattern), bind(lengths, place_all)).otherwise(F.array().cast(f"array<{SPAN}>"))
 
 
 def looks_random(string: Column, classes: Mapping[str, float] = CLASSES) -> Column:
-    """Whether the string belongs to a character class and has a window of that class's entropy."""
-    entropy = window_entropy(string)
+    """Whether the string belongs to a character class and has a window of that class's entropy.
+
+    Stretches of the string are tried one after another until one has such a window.
+    A stretch of few different characters has none, as n of them make ``log2(n)`` bits
+    at most.
+    """
     least = F.coalesce(*(F.when(string.rlike(pattern), bits) for pattern, bits in classes.items()))
-    return F.when(least.isNotNull(), entropy >= least).otherwise(False)
+    firsts = F.sequence(F.lit(1), F.greatest(F.length(string) - WINDOW + 1, F.lit(1)), F.lit(BLOCK))
+
+    def stretches(data: Column) -> Column:
+        return F.transform(firsts, lambda i: F.substring(data, i, F.lit(BLOCK + WINDOW - 1)).cast("string"))
+
+    def tried(least: Column) -> Column:
+        def varied(s: Column) -> Column:
+            return F.log2(F.size(F.array_distinct(F.split(s, "")))) >= least - 1e-9
+
+        return F.exists(bind(string.cast("binary"), stretches), lambda s: varied(s) & (window_entropy(s) >= least))
+
+    return bind(least, lambda bits: F.when(bits.isNotNull(), tried(bits)).otherwise(False))
 
 
 def window_entropy(string: Column, window: int = WINDOW) -> Column:
     """Highest Shannon entropy, in bits per character, of any window of an ASCII string.
 
-    Counts per character follow the window.  At each step one character enters
-    and one leaves, and only their terms of ``sum(n * log2(n))`` change; the
-    entropy is ``log2(window) - sum / window``.
+    Counts per character follow the window, as the characters of a string.  At each
+    step one character enters and one leaves; only their counts change, and with
+    them their terms of ``sum(n * log2(n))``.  The entropy is
+    ``log2(window) - sum / window``.
     """
     terms = F.array(*(F.lit(n * math.log2(n) if n else 0.0) for n in range(window + 2)))
 
+    def count(counts: Column, code: Column) -> Column:
+        return F.ascii(F.substring(counts, code + 1, F.lit(1)))
+
+    def change(state: Column, code: Column, by: int) -> Column:
+        """State after the count of one character has changed by 1 or -1."""
+        return bind(count(state["counts"], code), lambda n: F.struct(
+            F.overlay(state["counts"], F.char(n + by), code + 1, F.lit(1)).alias("counts"),
+            (state["total"] + F.get(terms, n + by) - F.get(terms, n)).alias("total"), state["least"].alias("least"),
+        ))
+
     def slide(state: Column, i: Column) -> Column:
-        entering = F.ascii(F.substring(string, i, F.lit(1)))
-        leaving = F.when(i > window, F.ascii(F.substring(string, i - window, F.lit(1)))).otherwise(-1)
-        more, less = F.get(state["counts"], entering), F.coalesce(F.get(state["counts"], leaving), F.lit(0))
-        change = F.get(terms, more + 1) - F.get(terms, more) - F.get(terms, less) + F.get(terms, F.greatest(less - 1, F.lit(0)))
-        total = state["total"] + F.when(entering == leaving, 0.0).otherwise(change)
-        counts = F.transform(
-            state["counts"], lambda n, code: n + (code == entering).cast("int") - (code == leaving).cast("int")
-        )
-        least = F.when(i >= window, F.least(state["least"], total)).otherwise(state["least"])
-        return F.struct(counts.alias("counts"), total.alias("total"), least.alias("least"))
+        entered = change(state, F.ascii(F.substring(string, i, F.lit(1))), 1)
+        left = F.when(i > window, bind(entered, lambda s: change(s, F.ascii(F.substring(string, i - window, F.lit(1))), -1))).otherwise(entered)
+        return bind(left, lambda s: s.withField("least", F.when(i >= window, F.least(s["least"], s["total"])).otherwise(s["least"])))
 
     start = F.struct(
-        F.array_repeat(F.lit(0), 128).alias("counts"), F.lit(0.0).alias("total"), F.lit(float("inf")).alias("least")
+        F.lit("\0" * 128).alias("counts"), F.lit(0.0).alias("total"), F.lit(float("inf")).alias("least")
     )
-    steps = F.sequence(F.lit(1), F.length(string))
+    steps = F.sequence(F.lit(1), F.greatest(F.length(string), F.lit(1)))
     return F.aggregate(steps, start, slide, lambda s: math.log2(window) - s["least"] / window)
