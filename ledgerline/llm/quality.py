@@ -22,6 +22,7 @@ EMBEDDED = 6
 FILTERS = 24
 HIDDEN = 64
 SLAB_CHUNKS = 256
+LEAST_TURNS = 600
 
 
 def cut_chunks(text: bytes) -> np.ndarray:
@@ -116,22 +117,28 @@ class ByteConvNet:
 
 
 def train(
-    texts: list[bytes], labels: np.ndarray, *, epochs: int = 12, batch: int = 32, rate: float = 4e-3,
+    chunks: list[np.ndarray], labels: np.ndarray, *, epochs: int = 12, least_turns: int = 0, batch: int = 32, rate: float = 4e-3,
     chunks_per_text: int = 24, seed: int = 5,
 ) -> ByteConvNet:
-    """Fit the network with Adam; of a long text, each epoch draws ``chunks_per_text`` chunks anew."""
+    """Fit the network with Adam on the chunks of each text.
+
+    Each epoch draws ``chunks_per_text`` chunks of a long text anew.  Few texts are
+    gone through more often, until the weights have been changed ``least_turns``
+    times.
+    """
     net, noise = ByteConvNet.start(seed), np.random.default_rng(seed)
     mean = {k: np.zeros_like(v) for k, v in net.weights.items()}
     square = {k: np.zeros_like(v) for k, v in net.weights.items()}
-    cut = [cut_chunks(t) for t in texts]
-    turns = epochs * -(-len(texts) // batch)
+    batches = -(-len(chunks) // batch)
+    epochs = max(epochs, -(-least_turns // batches))
+    turns = epochs * batches
     turn = 0
     for _ in range(epochs):
-        for picked in np.array_split(noise.permutation(len(texts)), -(-len(texts) // batch)):
+        for picked in np.array_split(noise.permutation(len(chunks)), batches):
             turn += 1
             drawn = [
                 c if len(c) <= chunks_per_text else c[noise.choice(len(c), chunks_per_text, replace=False)]
-                for c in (cut[i] for i in picked)
+                for c in (chunks[i] for i in picked)
             ]
             starts = np.cumsum([0, *map(len, drawn[:-1])])
             grads = net.gradients(np.concatenate(drawn), starts, labels[picked])
@@ -151,22 +158,25 @@ def fit_quality(
     """Fit the network on a bounded sample of labelled texts.
 
     The sample holds about ``sample_rows`` rows, those with the smallest hashed
-    ids, and of a longer text ``sample_bytes`` from its middle, so that the
-    driver needs about 50 MB at any input size.  Rows with a null label or text
-    are left out.  Without both labels the network stays untrained and returns
+    ids, and of a longer text ``sample_bytes`` in stretches spread evenly from its
+    start to its end, so that the driver needs about 50 MB at any input size.  Rows
+    with a null label or text are left out.  Without both labels the network stays untrained and returns
     the only label it has seen, or 0.5.
     """
     data = F.col(text_col).cast("binary")
-    middle = F.greatest(F.lit(1), F.floor((F.octet_length(data) - sample_bytes) / 2) + 1).cast("int")
+    size, stretches = F.octet_length(data), max(2, sample_bytes // CHUNK_BYTES)
+    spread = F.transform(F.sequence(F.lit(0), F.lit(stretches - 1)), lambda i: F.substring(
+        data, F.floor(i * (size - CHUNK_BYTES).cast("long") / (stretches - 1)).cast("int") + 1, F.lit(CHUNK_BYTES)
+    ))
     known = labelled.where(F.col(label_col).isin(0, 1))
     draw = F.pmod(F.xxhash64(id_col), F.lit(1 << 40))
     drawn = known.where(draw < int((1 << 40) * min(1, sample_rows / max(known.count(), 1))))
     rows = drawn.where(F.col(text_col).isNotNull()).select(
         draw.alias("draw"),
         F.col(label_col).cast("int").alias("label"),
-        F.substring(data, middle, F.lit(sample_bytes)).alias("text"),
+        F.when(size <= sample_bytes, F.array(data)).otherwise(spread).alias("stretches"),
     ).collect()
-    rows.sort(key=lambda r: (r.draw, r.text, r.label))
+    rows.sort(key=lambda r: (r.draw, r.stretches, r.label))
     labels = np.array([r.label for r in rows], np.float32)
     if len(set(labels.tolist())) < 2:
         net = ByteConvNet.start(0)
@@ -174,7 +184,8 @@ def fit_quality(
         net.weights["out_bias"][0] = 20 * (2 * labels[0] - 1) if len(labels) else 0
         net.has_learned = len(labels) > 0
         return net
-    return train([bytes(r.text) for r in rows], labels)
+    chunks = [np.concatenate([cut_chunks(bytes(s)) for s in r.stretches]) for r in rows]
+    return train(chunks, labels, least_turns=LEAST_TURNS)
 
 
 def quality_score(net: ByteConvNet, text: Column) -> Column:
