@@ -1,6 +1,7 @@
 """Chat formatting: conversations become marked-up windows with a loss mask.
 
-Running sums of turn tokens cut a conversation into spans of whole turns.
+Running sums of turn tokens cut a conversation into spans of whole turns, within a
+budget of tokens.
 Every window repeats the system turn and a limited history before its own
 turns; the loss mask covers only the assistant texts among its own turns, so
 each target is learned once.
@@ -44,7 +45,7 @@ def chat_windows(
     turn_col: str = "turn",
     role_col: str = "role",
     text_col: str = "text",
-    span_tokens: int = 1024,
+    budget_tokens: int = 1024,
     history_tokens: int = 256,
     tokens=estimated_tokens,
 ) -> DataFrame:
@@ -52,51 +53,79 @@ def chat_windows(
 
     Returns one row per window: ``conv_id``, ``window`` (ascending along the
     conversation, with gaps), ``formatted``, ``repeated`` (leading turns that
-    an earlier window holds as its own) and ``loss``, an array of ``start`` and
-    ``end`` in code points of ``formatted``.
+    an earlier window holds as its own), ``window_tokens`` and ``loss``, an array of
+    ``start`` and ``end`` in code points of ``formatted``.
 
-    A window's own turns are those that start within the same ``span_tokens``
-    of the conversation, so its last turn may run over.  Before them stand the
-    first system turn, if it is an earlier one, and the turns that start in
-    the last ``history_tokens`` before the span.
+    No window has more than ``budget_tokens``, unless a single turn has.  The budget
+    less the system turn and the history is the length of a span of the
+    conversation.  The turns within one span make a window, and a turn that crosses
+    into another span is a window of its own.  Before a window's own turns stand
+    the first system turn, if it is an earlier one, and the turns that start in
+    the last ``history_tokens`` of the span.  A long turn that leaves no room for
+    them goes without the history first, and then without the system turn.
 
     Turns go by ``turn``, null first, then by role and text; repeated rows are
     turns of their own.  Null roles and texts count as empty, a null
     conversation id is a conversation, and other columns are ignored.
     """
-    if not 0 <= history_tokens <= span_tokens:
-        raise ValueError("history_tokens must be between 0 and span_tokens")
+    if not 0 <= history_tokens <= budget_tokens // 2:
+        raise ValueError("history_tokens must be between 0 and half of budget_tokens")
     empty = F.lit("")
     rows = turns.select(
         F.col(conv_col).alias("conv_id"),
         F.col(turn_col).alias("turn"),
         F.coalesce(F.col(role_col), empty).alias("role"),
         F.coalesce(F.col(text_col), empty).alias("text"),
-    ).withColumn("tokens", tokens(F.col("text")))
-    placed = _running_tokens(rows).withColumn("window", F.floor(F.col("before") / span_tokens))
-
-    # A turn near the end of its span is also offered to the following one.
-    offers = F.array(F.lit(0), F.lit(1))
-    near_end = F.col("before") >= (F.col("window") + 1) * span_tokens - history_tokens
-    copies = placed.withColumn("ahead", F.explode(F.when(near_end, offers).otherwise(F.array(F.lit(0)))))
-    item = F.struct("before", "turn", "role", "text", (F.col("ahead") == 0).alias("own"))
-    windows = copies.groupBy("conv_id", (F.col("window") + F.col("ahead")).alias("window")).agg(
-        F.array_sort(F.collect_list(item)).alias("turns")
+    ).withColumn("tokens", tokens(F.col("text")).cast("long"))
+    placed = _running_tokens(rows)
+    system = placed.where("role = 'system'").groupBy("conv_id").agg(
+        F.min(F.struct("before", "turn", "role", "text", "tokens", F.lit(False).alias("own"))).alias("system")
+    ).withColumnRenamed("conv_id", "system_of")
+
+    # Spans are short enough for the longest system turn and history that a window repeats.
+    left = budget_tokens - history_tokens - F.coalesce("system.tokens", F.lit(0))
+    span = F.greatest(left, F.lit(max(history_tokens, budget_tokens // 4, 1)))
+    first, last = (F.floor(at / F.col("span")) for at in (F.col("before"), F.col("before") + F.greatest("tokens", F.lit(1)) - 1))
+    spans = placed.join(system, F.col("conv_id").eqNullSafe(F.col("system_of")), "left").withColumn("span", span)
+    spans = spans.withColumn("window", 2 * first + (last > first).cast("int"))
+
+    # A turn near the end of its span is also offered to the turn that crosses that end, and to the next span.
+    next_window, own_only = F.col("window") + 1, F.array("window")
+    near_end = F.col("before") >= (first + 1) * F.col("span") - history_tokens
+    offers = F.when(near_end, F.concat(own_only, F.sequence(next_window, 2 * first + 2))).otherwise(own_only)
+    copies = spans.select("*", F.explode(offers).alias("offered"))
+    item = F.struct("before", "turn", "role", "text", "tokens", (F.col("offered") == F.col("window")).alias("own"))
+    windows = copies.groupBy("conv_id", F.col("offered").alias("window")).agg(
+        F.array_sort(F.collect_list(item)).alias("turns"), F.min("system").alias("system")
     )
     own = F.filter("turns", lambda t: t["own"])
     windows = windows.where(F.exists("turns", lambda t: t["own"])).select(
-        "conv_id", "window", own.alias("own"),
+        "conv_id", "window", "system", own.alias("own"), F.get(own, F.lit(0))["before"].alias("begins"),
         F.filter("turns", lambda t: ~t["own"] & (t["before"] >= F.get(own, F.lit(0))["before"] - history_tokens)).alias("history"),
     )
-    system = placed.where("role = 'system'").groupBy("conv_id").agg(
-        F.min(F.struct("before", "turn", "role", "text", F.lit(False).alias("own"))).alias("system")
+    return _within_budget(windows, budget_tokens).select("conv_id", "window", "window_tokens", *_rendered())
+
+
+def _within_budget(windows: DataFrame, budget_tokens: int) -> DataFrame:
+    """Choose what each window repeats: ``repeats``, with ``own`` and ``window_tokens``."""
+    nothing = F.slice("history", 1, 0)
+    ends = F.element_at("own", -1)
+    own_tokens = ends["before"] + ends["tokens"] - F.col("begins")
+    earliest = F.coalesce(F.get("history", F.lit(0))["before"], F.col("begins"))
+
+    def system_tokens(start: Column) -> Column:
+        """Tokens of the system turn if it stands before ``start``."""
+        return F.when(F.col("system.before") < start, F.col("system.tokens")).otherwise(0)
+
+    fits = own_tokens + F.col("begins") - earliest + system_tokens(earliest) <= budget_tokens
+    chosen = windows.withColumn("start", F.when(fits, earliest).otherwise(F.col("begins")))
+    total = own_tokens + F.col("begins") - F.col("start")
+    with_system = (F.col("system.before") < F.col("start")) & (total + F.col("system.tokens") <= budget_tokens)
+    return chosen.select(
+        "conv_id", "window", "own",
+        F.concat(F.when(with_system, F.array("system")).otherwise(nothing), F.when(F.col("start") < F.col("begins"), F.col("history")).otherwise(nothing)).alias("repeats"),
+        (total + F.when(with_system, F.col("system.tokens")).otherwise(0)).alias("window_tokens"),
     )
-    windows = windows.join(system.withColumnRenamed("conv_id", "system_of"), F.col("conv_id").eqNullSafe(F.col("system_of")), "left")
-    first = F.coalesce(*(F.get(turns, F.lit(0))["before"] for turns in ("history", "own")))
-    kept_system = F.when(F.col("system.before") < first, F.array("system")).otherwise(F.slice("history", 1, 0))
-    return windows.select(
-        "conv_id", "window", F.concat(kept_system, "history").alias("repeats"), "own"
-    ).select("conv_id", "window", *_rendered())
 
 
 def _running_tokens(rows: DataFrame) -> DataFrame:
@@ -113,7 +142,7 @@ def _running_tokens(rows: DataFrame) -> DataFrame:
     in_block = Window.partitionBy("conv_id", "block").orderBy("turn", "role", "text").rowsBetween(*earlier)
     joined = rows.join(starts, F.col("conv_id").eqNullSafe(F.col("c")) & (F.col("block") == F.col("b")))
     before = F.col("start") + F.coalesce(F.sum("tokens").over(in_block), F.lit(0))
-    return joined.withColumn("before", before).select("conv_id", "turn", "role", "text", "before")
+    return joined.withColumn("before", before).select("conv_id", "turn", "role", "text", "tokens", "before")
 
 
 def _rendered() -> list[Column]:
