@@ -21,6 +21,22 @@ UNDER = (
 )
 REDISTRIBUTE = r".*you can redistribute it and or modify it under the terms of (?:version [0-9.]+ of )?the gnu "
 
+# Short names after "SPDX-License-Identifier:", normalised, with the identifier each stands for.
+SHORT_NAMES = {
+    r"mit": "MitName", r"apache 2\.0": "Apache2Name", r"gpl 3\.0": "Gpl3", r"gpl 2\.0": "Gpl2", r"lgpl 3\.0": "Lgpl3",
+    r"lgpl 2\.1": "Lgpl21", r"agpl 3\.0": "Agpl3", r"bsd 3 clause": "Bsd3Name", r"bsd 2 clause": "Bsd2Name", r"isc": "IscName",
+    r"mpl 2\.0": "Mpl2", r"epl [12]\.0": "Epl", r"unlicense": "UnlicenseName", r"bsl 1\.0": "BoostName", r"zlib": "ZlibName",
+    r"cc0 1\.0": "Cc0", r"cc by[a-z ]* [0-9]\.0": "CreativeCommons",
+}
+ANY_NAME = f"(?:{'|'.join(SHORT_NAMES)})(?: only| or later)?(?: with [a-z0-9. ]+ exception)?"
+SPDX = ".*spdx license identifier "
+
+
+def _title(name: str, version: str) -> str:
+    """Start of a full licence text; names and versions are those of its heading."""
+    return rf"(?:.* )?gnu {name}general public license version {version}(?: [0-9]+)? [a-z]+ [0-9]{{4}}(?: .*)?"
+
+
 # Known sentences after normalisation (lower case, "license" for "licence", runs of
 # other characters than letters, digits and dots within numbers as one space), as
 # patterns for the whole sentence, with their identifiers.  Sentences also end at ':'
@@ -62,7 +78,16 @@ SENTENCES = {
     r".*permission is granted to anyone to use this software for any purpose including commercial applications .*": "ZlibGrant",
     UNDER + r"zlib(?:(?: libpng)? license.*|)": "ZlibName",
     r"(the software|this software) is provided .*as is.* warrant(y|ies).*": "NoWarranty",
-    r".*spdx license identifier.*": "Spdx",
+    **{SPDX + f"(?:{ANY_NAME} (?:or|and) )*{name}(?![a-z0-9.]).*": i for name, i in SHORT_NAMES.items()},
+    SPDX + f"(?!{ANY_NAME}(?![a-z0-9.])).*": "Spdx",
+    r"(?:.* )?mit licensed(?: .*)?": "MitName",
+    r"(?:.* )?apache(?: license)?(?: version)? 2(?:\.0)? licensed(?: .*)?": "Apache2Name",
+    r"(?:.* )?apache license version 2\.0 january 2004(?: .*)?": "Apache2Text",
+    _title("", "3"): "Gpl3Text",
+    _title("", "2"): "Gpl2Text",
+    _title("lesser ", "3"): "Lgpl3Text",
+    _title("lesser ", r"2\.1"): "Lgpl21Text",
+    _title("affero ", "3"): "Agpl3Text",
     r"all rights reserved": "AllRights",
     r"copyright (c )?[0-9]{4}.*": "Copyright",
 }
@@ -72,9 +97,17 @@ SENTENCES = {
 # not reported again.  That includes a copyright line with "All rights reserved"
 # right above the licence.
 HEAD = "(Copyright )+AllRights "
+# A full text also shows how to apply the licence, and names its relatives.
+WITHIN_GNU = "( (Copyright|AllRights|NoWarranty|Gpl|GplGrant|Lgpl|LgplGrant|Agpl|AgplGrant))*"
+WITHIN_APACHE = "( (Copyright|NoWarranty|Apache2Name|Apache2Use|Apache2Copy))*"
 RULES = {
     "MIT": "MitGrant MitNotice( NoWarranty)?|MitName",
-    "Apache-2.0": "Apache2Name( Apache2Use)?( Apache2Copy)?",
+    "Apache-2.0": f"Apache2Text{WITHIN_APACHE}|Apache2Name( Apache2Use)?( Apache2Copy)?",
+    "GPL-3.0": f"Gpl3Text{WITHIN_GNU}|Gpl3",
+    "GPL-2.0": f"Gpl2Text{WITHIN_GNU}|Gpl2",
+    "LGPL-3.0": f"Lgpl3Text{WITHIN_GNU}|Lgpl3",
+    "LGPL-2.1": f"Lgpl21Text{WITHIN_GNU}|Lgpl21",
+    "AGPL-3.0": f"Agpl3Text{WITHIN_GNU}|Agpl3",
     "GPL": "GplGrant|Gpl",
     "LGPL": "LgplGrant|Lgpl",
     "AGPL": "AgplGrant|Agpl",
@@ -93,14 +126,14 @@ RULES = {
 }
 RULES = {name: f"({HEAD})?({ids})" for name, ids in RULES.items()} | {"proprietary": "(Copyright )?AllRights"}
 
-# A sentence ends at a blank line, at punctuation (but not in "v. 2.0"), and before
+# A sentence ends at a blank line, at punctuation (but not in "v. 2.0" or after "Identifier"), and before
 # a line that starts a notice.  Lines may begin with comment marks.
 MARGIN = r"[\s*#/%>-]"
 NOTICE_START = (
     r"licensed|released|copyright\s+(?:\(c\)|©|[0-9]{4})|all rights|spdx"
     r"|this\s+(?:work|file|program|software|project|source\s+code\s+form)\s+is\s"
 )
-SENTENCE_END = rf"\n{MARGIN}*\n|(?<!\b[vV])[.!?;:]+(?=\s|$)|\n(?={MARGIN}*+(?i:{NOTICE_START}))"
+SENTENCE_END = rf"\n{MARGIN}*\n|(?<!\b[vV]|Identifier|identifier)[.!?;:]+(?=\s|$)|\n(?={MARGIN}*+(?i:{NOTICE_START}))"
 HINT = r"(?i)licen[sc]e|licensed|copyright|permission|redistribut|rights reserved|warranty|unencumbered|cc0|(?:ed|ble)[\s*#/]+(?:[a-z]+ly\s+)?under\s"
 
 
