@@ -83,10 +83,11 @@ def chat_windows(
     ).withColumnRenamed("conv_id", "system_of")
 
     # Spans are short enough for the longest system turn and history that a window repeats.
-    left = budget_tokens - history_tokens - F.coalesce("system.tokens", F.lit(0))
+    left = budget_tokens - history_tokens - F.coalesce("system_tokens", F.lit(0))
     span = F.greatest(left, F.lit(max(history_tokens, budget_tokens // 4, 1)))
     first, last = (F.floor(at / F.col("span")) for at in (F.col("before"), F.col("before") + F.greatest("tokens", F.lit(1)) - 1))
-    spans = placed.join(system, F.col("conv_id").eqNullSafe(F.col("system_of")), "left").withColumn("span", span)
+    of_system = F.col("conv_id").eqNullSafe(F.col("system_of"))
+    spans = placed.join(system.select("system_of", F.col("system.tokens").alias("system_tokens")), of_system, "left").withColumn("span", span)
     spans = spans.withColumn("window", 2 * first + (last > first).cast("int"))
 
     # A turn near the end of its span is also offered to the turn that crosses that end, and to the next span.
@@ -96,8 +97,8 @@ def chat_windows(
     copies = spans.select("*", F.explode(offers).alias("offered"))
     item = F.struct("before", "turn", "role", "text", "tokens", (F.col("offered") == F.col("window")).alias("own"))
     windows = copies.groupBy("conv_id", F.col("offered").alias("window")).agg(
-        F.array_sort(F.collect_list(item)).alias("turns"), F.min("system").alias("system")
-    )
+        F.array_sort(F.collect_list(item)).alias("turns")
+    ).join(system, of_system, "left")
     own = F.filter("turns", lambda t: t["own"])
     windows = windows.where(F.exists("turns", lambda t: t["own"])).select(
         "conv_id", "window", "system", own.alias("own"), F.get(own, F.lit(0))["before"].alias("begins"),
