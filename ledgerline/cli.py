@@ -30,12 +30,14 @@ from ledgerline.sinks.files import write_ndjson
 from ledgerline.sources.lines import read_line_table, read_text_lines
 
 JOBS = ("salary", "monthly-sales", "abandoned-carts", "rolling-summary", "load")
+# Jobs that name lines by number, in their output or in the message about a bad one.
+NUMBERED_JOBS = ("rolling-summary", "load")
 
 
-def read_lines(spark: SparkSession, path: str, fmt: str) -> DataFrame:
+def read_lines(spark: SparkSession, path: str, fmt: str, numbered: bool = True) -> DataFrame:
     """Lines of ``path``: raw text when ``fmt`` is ``text``, else a line table."""
     if fmt == "text":
-        return read_text_lines(spark, path)
+        return read_text_lines(spark, path, numbered)
     return read_line_table(spark, path, fmt)
 
 
@@ -77,7 +79,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"ledgerline-{args.job}").getOrCreate()
-    lines = read_lines(spark, args.input, args.input_format)
+    lines = read_lines(spark, args.input, args.input_format, args.job in NUMBERED_JOBS)
     risk = read_lines(spark, args.risk, args.input_format) if args.risk else None
     run_job(spark, args.job, lines, args.output, risk, args.dataset)
 

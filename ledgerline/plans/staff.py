@@ -17,6 +17,7 @@ from ledgerline.functions.numbers import double_or_null, finite, parse_long, rou
 from ledgerline.plans.common import materialize
 from ledgerline.session import use_utc
 from ledgerline.sinks.files import two_decimals, write_csv
+from ledgerline.sources.formats import read_csv_with_header
 from ledgerline.sources.lines import read_fact_lines
 from ledgerline.sources.records import field, n_fields, split_records
 
@@ -106,6 +107,11 @@ def write_salary_summary(summary: DataFrame, output: str) -> None:
     write_csv(two_decimals(summary, "Average_Salary"), output)
 
 
+def read_salary_summary(spark: SparkSession, path: str) -> DataFrame:
+    """The summary that :func:`write_salary_summary` wrote, by the names in its header."""
+    return read_csv_with_header(spark, path).select("Department", F.col("Average_Salary").cast("double").alias("Average_Salary"))
+
+
 def dept_location_salary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Headcount and average salary per department and location."""
     use_utc(spark)

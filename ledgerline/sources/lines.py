@@ -15,6 +15,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgerline.operators.joins import join_lookup
+from ledgerline.session import scratch_root
+
 SMALL_TABLE_BYTES = 256 << 20
 
 
@@ -48,17 +51,24 @@ def read_line_table(spark: SparkSession, path: str, fmt: str = "parquet") -> Dat
     return spark.read.format(fmt).load(path)
 
 
-def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_text_lines(spark: SparkSession, path: str, numbered: bool = True) -> DataFrame:
     """Read raw text files as ``file, line_no, line`` (1-based line numbers).
 
     ``path`` may be a file, a folder or a glob on any Hadoop-compatible file
     system.  Rows of one split are read in order, so a row's position in its
     split is its generated id minus the split's smallest id; a split's first
     line number is the number of lines in the file's earlier splits plus one.
-    Only one small row per split is aggregated and joined back.
+    That takes a first pass that counts the lines of each split.  The counts, one
+    small row per split, are stored and sent to the text, which is not shuffled.
+
+    Without ``numbered`` the text is read once and line numbers are null.
     """
-    raw = spark.read.text(path).select(
-        F.col("_metadata.file_path").alias("file"),
+    text = spark.read.text(path)
+    file = F.col("_metadata.file_path").alias("file")
+    if not numbered:
+        return text.select(file, F.lit(None).cast("bigint").alias("line_no"), F.col("value").alias("line"))
+    raw = text.select(
+        file,
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_row"),
         F.col("value").alias("line"),
@@ -72,7 +82,8 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     splits = splits.withColumn(
         "_offset", F.coalesce(F.sum("_lines").over(per_file), F.lit(0))
     )
-    return raw.join(splits, ["file", "_block"]).select(
+    scratch_root(spark)
+    return join_lookup(raw, splits.checkpoint(), ["file", "_block"], "inner").select(
         "file",
         (F.col("_offset") + F.col("_row") - F.col("_first_row") + 1).alias("line_no"),
         "line",

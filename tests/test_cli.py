@@ -7,6 +7,7 @@ import os
 import tempfile
 
 from ledgerline.cli import read_lines, run_job
+from ledgerline.plans.staff import read_salary_summary
 
 
 def _write(folder, name, text):
@@ -50,6 +51,25 @@ def test_salary_job_from_raw_csv(spark):
     run_job(spark, "salary", read_lines(spark, src, "text"), f"{root}/out")
     rows = {r["Department"]: r["Average_Salary"] for r in _csv_rows(f"{root}/out")}
     assert rows == {"Sales": "1500.00", "R&D, Labs": "3000.13"}
+    assert {tuple(r) for r in read_salary_summary(spark, f"{root}/out").collect()} == {("Sales", 1500.0), ("R&D, Labs", 3000.13)}
+
+
+def test_text_is_not_shuffled_for_line_numbers(spark, tmp_path):
+    texts = {f"{name}.csv": [f"{name} line {i}" for i in range(n)] for name, n in (("a", 5000), ("b", 3))}
+    for name, lines in texts.items():
+        (tmp_path / name).write_text("\n".join(lines))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        numbered, plain = (read_lines(spark, str(tmp_path), "text", n) for n in (True, False))
+        found = {(r.file.rsplit("/", 1)[1], r.line_no, r.line) for r in numbered.collect()}
+        assert found == {(name, i, line) for name, lines in texts.items() for i, line in enumerate(lines, 1)}
+        assert {r.line for r in plain.collect()} == {r[2] for r in found}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    plans = [df._jdf.queryExecution().executedPlan().toString() for df in (numbered, plain)]
+    assert "BroadcastHashJoin" in plans[0] and not any("hashpartitioning" in plan for plan in plans)
+    assert "Join" not in plans[1]
 
 
 def test_monthly_sales_job_from_raw_csv(spark):

@@ -103,6 +103,34 @@ def test_first_scores_are_replaced_when_the_hour_is_over(spark, folders):
     assert scores() == [(1, 0.3, 0.8, "HIGH"), (2, 0.5, 0.5, "MEDIUM"), (4, 0.4, 0.9, "HIGH"), (5, 0.9, 0.8, "HIGH"), (6, 0.9, None, None)]
 
 
+def test_a_new_risk_file_affects_later_transactions_only(spark, folders):
+    landing, out, checkpoint = folders
+    scores = {"Toys": 0.2}
+    reads = []
+
+    def read_risk(session):
+        reads.append(dict(scores))
+        rows = [("r", i, f"{c},{s}") for i, (c, s) in enumerate(scores.items())]
+        return session.createDataFrame(rows, LINES)
+
+    def enriched():
+        jobs.run_enrich_with_current_risk(spark, landing, read_risk, out, checkpoint, PACE)
+        rows = jobs.read_currently_enriched_transactions(spark, out).orderBy("transaction_id")
+        return [(r.transaction_id, r.merchant_risk_score) for r in rows.collect()]
+
+    _land(spark, landing, 0, [[_card(1, "10:00")]])
+    assert enriched() == [(1, 0.2)]
+    scores["Toys"] = 0.9
+    _land(spark, landing, 1, [[_card(2, "10:00"), _card(3, "10:00", "toys")]])
+    assert enriched() == [(1, 0.2), (2, 0.9), (3, 0.5)]
+    # Without its commit the last batch is run again, with the lookup that it used.
+    scores["Toys"] = 0.1
+    spark._jvm.org.apache.hadoop.fs.FileSystem.getLocal(spark._jsc.hadoopConfiguration()).delete(
+        spark._jvm.org.apache.hadoop.fs.Path(f"{checkpoint}/commits/1"), False
+    )
+    assert enriched() == [(1, 0.2), (2, 0.9), (3, 0.5)] and len(reads) == 2
+
+
 def test_a_bad_number_stops_the_load_before_its_file(spark, folders):
     landing, out, checkpoint = folders
     _land(spark, landing, 0, [["transaction_id,amount", _card(1, "10:00"), "2,short", _card(3, "25:00"), " "], [_card(4, "10:00"), _card("x", "10:00")]])
