@@ -27,6 +27,14 @@ def _land(spark, landing, first, files, minutes=0):
         df.select("*", F.lit(f"{landed} UTC").cast("timestamp").alias("landed_at")).coalesce(1).write.mode("append").parquet(landing)
 
 
+def _forget_last_batch(spark, checkpoint):
+    """Undo the commit of the last micro-batch, as if the stream had stopped right before it."""
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    files = spark._jvm.org.apache.hadoop.fs.FileSystem.getLocal(spark._jsc.hadoopConfiguration())
+    last = max((f.getPath() for f in files.listStatus(path(f"{checkpoint}/commits"))), key=lambda p: int(p.getName()) if p.getName().isdigit() else -1)
+    assert files.delete(last, False)
+
+
 def _click(clock, kind, user="u", price=5):
     return f"2025-03-01 {clock}:00,{kind},p,1,toys,b,{price},{user},s"
 
@@ -56,6 +64,12 @@ def test_board_gives_early_on_time_and_late_results(spark, folders):
     assert _minutes(current, "window_start") == [
         ("10:00", "late", 2, 1, 7.0), ("10:30", "on_time", 0, 0, 0.0), ("11:00", "early", 1, 1, 5.0),
     ]
+    # A replayed file leaves the board and the results as they are.
+    logged = sorted(map(str, board.read_board_results(spark, out).collect()))
+    _forget_last_batch(spark, checkpoint)
+    board.run_abandonment_board(spark, landing, out, checkpoint, pace=PACE)
+    assert board.read_board(spark, out).drop("file").orderBy("window_start").collect() == current
+    assert sorted(map(str, board.read_board_results(spark, out).collect())) == logged
 
 
 def test_sessions_merge_until_they_close(spark, folders):
@@ -101,6 +115,8 @@ def test_first_scores_are_replaced_when_the_hour_is_over(spark, folders):
     _observe(spark, observed, ("Other", None, "11:00"))
     _land(spark, cards, 2, [[_card(5, "09:00"), _card(6, "11:30")]], minutes=30)
     assert scores() == [(1, 0.3, 0.8, "HIGH"), (2, 0.5, 0.5, "MEDIUM"), (4, 0.4, 0.9, "HIGH"), (5, 0.9, 0.8, "HIGH"), (6, 0.9, None, None)]
+    _forget_last_batch(spark, checkpoint)
+    assert scores() == [(1, 0.3, 0.8, "HIGH"), (2, 0.5, 0.5, "MEDIUM"), (4, 0.4, 0.9, "HIGH"), (5, 0.9, 0.8, "HIGH"), (6, 0.9, None, None)]
 
 
 def test_a_new_risk_file_affects_later_transactions_only(spark, folders):
@@ -125,9 +141,7 @@ def test_a_new_risk_file_affects_later_transactions_only(spark, folders):
     assert enriched() == [(1, 0.2), (2, 0.9), (3, 0.5)]
     # Without its commit the last batch is run again, with the lookup that it used.
     scores["Toys"] = 0.1
-    spark._jvm.org.apache.hadoop.fs.FileSystem.getLocal(spark._jsc.hadoopConfiguration()).delete(
-        spark._jvm.org.apache.hadoop.fs.Path(f"{checkpoint}/commits/1"), False
-    )
+    _forget_last_batch(spark, checkpoint)
     assert enriched() == [(1, 0.2), (2, 0.9), (3, 0.5)] and len(reads) == 2
 
 
@@ -142,6 +156,18 @@ def test_a_bad_number_stops_the_load_before_its_file(spark, folders):
     assert [(r.line_no, r.reason) for r in rejected] == [(3, "short"), (4, "bad_time")]
 
 
+def test_a_load_stopped_between_its_tables_repeats_no_row(spark, folders):
+    landing, out, checkpoint = folders
+    _land(spark, landing, 0, [[_click("10:05", "cart"), "short"], [_click("10:06", "view"), ""]])
+    for _ in range(2):
+        loading.run_load(spark, "clickstream", landing, out, checkpoint, PACE)
+        assert loading.read_loaded(spark, out, "clickstream").count() == 2
+        assert [r.line for r in loading.read_loaded(spark, out, "clickstream", "_rejected").collect()] == ["short"]
+        counts = loading.read_load_counts(spark, out, "clickstream").orderBy("file").collect()
+        assert [tuple(r)[1:] for r in counts] == [("f0", 2, 0, 1, 1), ("f1", 2, 1, 1, 0)]
+        _forget_last_batch(spark, checkpoint)
+
+
 def test_totals_and_changes_of_window_counts(spark, folders):
     landing, out, checkpoint = folders
     _land(spark, landing, 0, [[_click("10:05", "cart"), _click("10:06", "cart")], [_click("10:50", "view")], [_click("10:10", "cart")]])
