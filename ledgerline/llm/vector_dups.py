@@ -1,9 +1,11 @@
 """Embedding near-duplicates: exact threshold pairs by dual traversal of cover trees.
 
-Unit vectors are dealt into blocks of bounded size, and every block gets a
-cover tree: nested levels of nodes with halving radii.  For two blocks the
-traversal keeps the node pairs whose balls come close enough to hold a link,
-from the top level down to single vectors.  Node pairs whose balls lie within
+The top level is common to all unit vectors: up to ``TOP_NODES`` nodes with the
+covering radii that all their members measure.  Neighbouring nodes share a bin,
+bins are cut into blocks of bounded size, and two bins meet only if nodes of
+theirs come close enough to hold a link.  Every block gets a cover tree: nested
+levels of nodes with halving radii.  For two blocks the traversal prunes node
+pairs by the same bound, from the top level down to single vectors.  Node pairs whose balls lie within
 the threshold altogether are linked as a whole, so a dense cluster is never
 written out pair by pair.
 """
@@ -15,15 +17,20 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerline.llm.components import connected_components
 from ledgerline.llm.scratch import Scratch
 
 RADII = (0.25, 0.125, 0.0625)
+TOP_NODES = 1024
 TILE = 512
 SLACK = 1e-9
+# Distances from a product of matrices are exact to about 1e-8 only; top-level radii rest on them.
+ROUNDING = 1e-6
 BLOCK = ["ids", "units", "covers"]
 
 
@@ -176,6 +183,71 @@ def _joined(labels: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return labels
 
 
+@dataclass
+class TopNodes:
+    """Centres of the top level for vectors of one length, numbered from ``first``."""
+
+    first: int
+    centres: np.ndarray
+
+
+def top_nodes(usable: DataFrame) -> dict[int, TopNodes]:
+    """Cover ``TOP_NODES`` vectors, chosen by hashed id, with nodes of the widest radius.
+
+    The choice only decides which vectors lie together, never which are compared.
+    """
+    chosen = usable.orderBy(F.xxhash64("vec_id")).limit(TOP_NODES).select("length", "numbers", "norm").toArrow()
+    nodes, used = {}, 0
+    for length in chosen["length"].unique().to_pylist():
+        units = _units(chosen.filter(pc.equal(chosen["length"], length)))
+        heads = np.unique(cover(units, RADII[0]), return_index=True)[1]
+        nodes[length] = TopNodes(used, units[heads])
+        used += len(heads)
+    return nodes
+
+
+def _nearest(nodes: dict[int, TopNodes]):
+    """Add the nearest top node and its distance; node -1 takes vectors of lengths without any."""
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), TILE):
+                part = pa.Table.from_batches([batch.slice(start, TILE)])
+                lengths = part["length"].to_numpy()
+                node, apart = np.full(len(part), -1, np.int32), np.zeros(len(part))
+                for length in np.intersect1d(lengths, list(nodes)).tolist():
+                    own = np.flatnonzero(lengths == length)
+                    away = distances(_units(part.take(own)), nodes[length].centres)
+                    node[own], apart[own] = away.argmin(axis=1) + nodes[length].first, away.min(axis=1)
+                yield from part.append_column("node", pa.array(node)).append_column("apart", pa.array(apart)).to_batches()
+
+    return find
+
+
+def plan_bins(
+    nodes: dict[int, TopNodes], rows: np.ndarray, radii: np.ndarray, cosine: float, block_rows: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The bin of every top node, and all pairs of bins (smaller first) that may hold a link.
+
+    ``rows`` and ``radii`` give the members and the covering radius of each node.
+    Nodes that reach one another lie side by side; a bin takes nodes up to
+    ``block_rows`` members, or one node with more.
+    """
+    bins, used, near = np.zeros(len(rows), np.int32), -1, [np.zeros((0, 2), np.int32)]
+    reach = np.sqrt(2 - 2 * cosine) + ROUNDING
+    for top in nodes.values():
+        own = slice(top.first, top.first + len(top.centres))
+        a, b = np.nonzero(distances(top.centres, top.centres) <= radii[own, None] + radii[own] + reach)
+        room = -1
+        for i in np.argsort(_joined(np.arange(len(top.centres)), a, b), kind="stable") + top.first:
+            if rows[i] > room:
+                used, room = used + 1, block_rows
+            bins[i] = used
+            room -= rows[i]
+        near.append(np.unique(np.sort(bins[own][np.stack([a, b], axis=1)], axis=1), axis=0))
+    return bins, np.concatenate(near)
+
+
 def vector_groups(
     vectors: DataFrame,
     *,
@@ -194,7 +266,8 @@ def vector_groups(
     Rows that repeat an id count as vectors of their own in ``n_links``.
     Other columns are ignored.
 
-    Any two blocks meet in one task, which holds ``2 * block_rows`` vectors.
+    Two blocks meet in one task, which holds about ``2 * block_rows`` vectors,
+    unless the top level shows that no vectors of theirs can link.
     """
     scratch = Scratch(vectors.sparkSession, "vectors")
     numbers = F.col(vector_col).cast("array<double>")
@@ -204,20 +277,21 @@ def vector_groups(
     )
     usable = rows.where("vec_id IS NOT NULL AND norm > 0 AND norm < double('Infinity')")
     usable = usable.withColumn("length", F.size("numbers"))
-    lengths = usable.groupBy("length").agg(F.ceil(F.count("*") / block_rows).cast("int").alias("blocks"))
-    dealt = usable.join(scratch.store(lengths, "lengths"), "length")
-    dealt = dealt.withColumn("block", F.pmod(F.xxhash64("vec_id"), "blocks").cast("int"))
-    blocks = scratch.store(
-        dealt.groupBy("length", "blocks", "block").applyInArrow(
-            _pack, "length int, blocks int, block int, ids binary, units binary, covers binary"
-        ),
-        "blocks",
+    blocks, near = _deal(usable, scratch, cosine, block_rows)
+    counts = blocks.groupBy("length", F.col("bin").alias("other_bin")).agg(F.max("blocks").alias("other_blocks"))
+    first_other = F.when(F.col("bin") == F.col("other_bin"), F.col("block")).otherwise(0)
+    meetings = (
+        blocks.select("length", "bin", "block")
+        .join(F.broadcast(near), "bin")
+        .join(counts, ["length", "other_bin"])
+        .withColumn("other", F.explode(F.sequence(first_other, F.col("other_blocks") - 1)))
     )
-    ahead = blocks.withColumn("other", F.explode(F.sequence("block", F.col("blocks") - 1)))
     others = blocks.select(
-        "length", F.col("block").alias("other"), *(F.col(c).alias(f"other_{c}") for c in BLOCK)
+        "length", F.col("bin").alias("other_bin"), F.col("block").alias("other"),
+        *(F.col(c).alias(f"other_{c}") for c in BLOCK),
     )
-    met = ahead.join(others, ["length", "other"]).select("length", *BLOCK, *(f"other_{c}" for c in BLOCK))
+    met = meetings.join(blocks, ["length", "bin", "block"]).join(others, ["length", "other_bin", "other"])
+    met = met.select("length", *BLOCK, *(f"other_{c}" for c in BLOCK))
     links = scratch.store(met.mapInArrow(_links(cosine), "vec_id long, n long, root long"), "links")
     components = connected_components(links.select(F.col("vec_id").alias("a"), F.col("root").alias("b")), scratch)
     counted = links.groupBy("vec_id").agg(F.sum("n").alias("n_links"))
@@ -231,12 +305,41 @@ def vector_groups(
     )
 
 
+def _deal(usable: DataFrame, scratch: Scratch, cosine: float, block_rows: int) -> tuple[DataFrame, DataFrame]:
+    """Packed blocks of neighbouring vectors, and the pairs of bins that have to meet."""
+    nodes = top_nodes(usable)
+    columns = T.StructType([*usable.schema, T.StructField("node", T.IntegerType()), T.StructField("apart", T.DoubleType())])
+    placed = scratch.store(usable.mapInArrow(_nearest(nodes), columns), "placed")
+    # One row per top node, so at most TOP_NODES.
+    measured = placed.where("node >= 0").groupBy("node").agg(F.count("*").alias("n"), F.max("apart").alias("r")).collect()
+    rows, radii = np.zeros((2, sum(len(top.centres) for top in nodes.values())))
+    for node, n, r in measured:
+        rows[node], radii[node] = n, r
+    bins, near = plan_bins(nodes, rows, radii, cosine, block_rows)
+    bin_of = F.element_at(F.lit([-1, *bins.tolist()]), F.col("node") + 2)
+    dealt = placed.withColumn("bin", bin_of).drop("node", "apart")
+    sizes = dealt.groupBy("length", "bin").agg(F.ceil(F.count("*") / block_rows).cast("int").alias("blocks"))
+    dealt = dealt.join(scratch.store(sizes, "sizes"), ["length", "bin"])
+    dealt = dealt.withColumn("block", F.pmod(F.xxhash64("vec_id"), "blocks").cast("int"))
+    packed = dealt.groupBy("length", "bin", "blocks", "block").applyInArrow(
+        _pack, "length int, bin int, blocks int, block int, ids binary, units binary, covers binary"
+    )
+    pairs = np.concatenate([[[-1, -1]], near]).astype(np.int32)
+    near_bins = usable.sparkSession.createDataFrame(pa.table({"bin": pairs[:, 0], "other_bin": pairs[:, 1]}))
+    return scratch.store(packed, "blocks"), near_bins
+
+
+def _units(vectors: pa.Table) -> np.ndarray:
+    """Unit vectors of rows that all have the same length."""
+    numbers = vectors["numbers"].combine_chunks().flatten().to_numpy(zero_copy_only=False)
+    return numbers.reshape(len(vectors), -1) / vectors["norm"].to_numpy()[:, None]
+
+
 def _pack(block: pa.Table) -> pa.Table:
     """One row with the ids, unit vectors and nested covers of a block."""
     block = block.sort_by("vec_id")
-    numbers = block["numbers"].combine_chunks().flatten().to_numpy(zero_copy_only=False)
-    units = numbers.reshape(len(block), -1) / block["norm"].to_numpy()[:, None]
-    keys = {k: block[k][:1] for k in ("length", "blocks", "block")}
+    units = _units(block)
+    keys = {k: block[k][:1] for k in ("length", "bin", "blocks", "block")}
     data = block["vec_id"].to_numpy(), units, nested_covers(units)
     return pa.table(keys | {name: [x.tobytes()] for name, x in zip(BLOCK, data, strict=True)})
 
