@@ -1,6 +1,7 @@
 """Streams that keep current results, over made-up landed files."""
 
 import datetime as dt
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -156,6 +157,15 @@ def test_a_bad_number_stops_the_load_before_its_file(spark, folders):
     assert [(r.line_no, r.reason) for r in rejected] == [(3, "short"), (4, "bad_time")]
 
 
+def test_files_before_a_bad_number_are_loaded_from_a_shared_micro_batch(spark, folders):
+    landing, out, checkpoint = folders
+    _land(spark, landing, 0, [[_card(1, "10:00")], [_card(2, "10:00")], [_card(3, "10:00")], [_card("x", "10:00")], [_card(5, "10:00")]])
+    with pytest.raises(Exception, match="malformed"):
+        loading.run_load(spark, "card_transactions", landing, out, checkpoint, replace(PACE, files_per_trigger=10))
+    assert sorted(r.transaction_id for r in loading.read_loaded(spark, out, "card_transactions").collect()) == [1, 2, 3]
+    assert loading.read_load_counts(spark, out, "card_transactions").count() == 3
+
+
 def test_a_load_stopped_between_its_tables_repeats_no_row(spark, folders):
     landing, out, checkpoint = folders
     _land(spark, landing, 0, [[_click("10:05", "cart"), "short"], [_click("10:06", "view"), ""]])
