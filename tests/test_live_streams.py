@@ -187,3 +187,33 @@ def test_totals_and_changes_of_window_counts(spark, folders):
     jobs.run_delta_counts(spark, landing, f"{out}/changes", f"{checkpoint}/changes", pace=PACE)
     changes = jobs.read_delta_counts(spark, f"{out}/changes").orderBy("file").collect()
     assert _minutes(changes, "window_start") == [("10:00", "f0", "cart", 2), ("10:30", "f1", "view", 1), ("10:00", "f2", "cart", 1)]
+
+
+LATE_FILES = [
+    [_click("10:05", "cart")], [_click("12:00", "view")], [_click("10:10", "cart", "w")], [_click("10:20", "purchase")],
+    [_click("11:35", "cart", "v")], [_click("14:00", "view")], ["no event"], [_click("12:10", "cart", "v")],
+]
+
+
+def test_events_are_late_by_file_in_large_micro_batches(spark, folders):
+    landing, out, checkpoint = folders
+    _land(spark, landing, 0, [*LATE_FILES, ["2100-01-01 00:00:00 UTC,view,0,,,,0,end,"]], minutes=1)
+    found = []
+    for files in (1, 4, 20):
+        pace = replace(PACE, files_per_trigger=files)
+        jobs.run_click_counts(spark, landing, f"{out}/{files}", f"{checkpoint}/{files}", pace=pace)
+        counts = jobs.read_click_counts(spark, f"{out}/{files}").where("event_type <> 'view'").orderBy("window_start", "event_type")
+        found.append(_minutes(counts.collect(), "window_start"))
+    # The third file only follows one that closed nothing yet; the purchase and the last cart are late.
+    assert found == [[("10:00", "cart", 2), ("11:30", "cart", 1)]] * 3
+
+
+def test_late_card_windows_are_judged_by_file_in_large_micro_batches(spark, folders):
+    landing, out, checkpoint = folders
+    _land(spark, landing, 0, [[_card(i, clock)] for i, clock in enumerate(["10:00", "12:45", "10:10", "10:10", "11:40"], 1)], minutes=1)
+    risks = spark.createDataFrame([("r", 1, "toys,0.5,LOW")], LINES)
+    found = []
+    for files in (1, 20):
+        jobs.run_late_rolling_summary(spark, landing, risks, f"{out}/{files}", f"{checkpoint}/{files}", pace=replace(PACE, files_per_trigger=files))
+        found.append(sorted(map(tuple, jobs.read_late_rolling_summary(spark, f"{out}/{files}").collect())))
+    assert found[0] == found[1]
