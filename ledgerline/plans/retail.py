@@ -95,13 +95,14 @@ def valid_retail_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rows.select("file", "line_no", "transaction_id", "date", "product_category", "amount")
 
 
-def monthly_sales(sales: DataFrame, *more: Column) -> DataFrame:
+def monthly_sales(sales: DataFrame, *more: Column, by: Sequence[str] = ()) -> DataFrame:
     """Revenue per category, year and month, summed exactly and rounded to 2 places.
 
-    ``more`` are further aggregates to return.
+    ``more`` are further aggregates to return, and ``by`` further columns to group by.
     """
     d = F.col("sale_date")
     return sales.groupBy(
+        *by,
         "product_category",
         F.year(d).cast("int").alias("year"),
         F.date_format(d, "MM").alias("month"),

@@ -217,3 +217,13 @@ def test_late_card_windows_are_judged_by_file_in_large_micro_batches(spark, fold
         jobs.run_late_rolling_summary(spark, landing, risks, f"{out}/{files}", f"{checkpoint}/{files}", pace=replace(PACE, files_per_trigger=files))
         found.append(sorted(map(tuple, jobs.read_late_rolling_summary(spark, f"{out}/{files}").collect())))
     assert found[0] == found[1]
+
+
+def test_totals_are_given_for_every_file_of_a_large_micro_batch(spark, folders):
+    landing, out, checkpoint = folders
+    _land(spark, landing, 0, [[_click("10:05", "cart"), _click("10:06", "cart")], [_click("10:50", "view")], [_click("10:10", "cart")], [_click("10:15", "cart")]])
+    for _ in range(2):
+        jobs.run_accumulating_counts(spark, landing, out, checkpoint, pace=replace(PACE, files_per_trigger=3))
+        updates = jobs.read_batch_versions(spark, out).where("event_type = 'cart'").orderBy("file")
+        assert [(r.file, r.events) for r in updates.collect()] == [("f0", 2), ("f2", 3), ("f3", 4)]
+        _forget_last_batch(spark, checkpoint)
