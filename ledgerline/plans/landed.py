@@ -14,7 +14,7 @@ from ledgerline.functions.numbers import parse_double, parse_long
 from ledgerline.functions.text import csv_fields, decode_field, strip_ws
 from ledgerline.operators.joins import join_lookup
 from ledgerline.plans import cards, clicks, retail, staff
-from ledgerline.session import fresh_path, use_utc
+from ledgerline.session import fresh_path, scratch_root, use_utc
 from ledgerline.sources.lines import read_fact_lines
 
 
@@ -108,16 +108,20 @@ def column_profile(lines: DataFrame) -> DataFrame:
     it are skipped.  Equal texts are merged first, so that each is typed once.
     """
     data = lines.select("file", "line_no", strip_ws("line").alias("_text")).where("_text <> ''")
-    headers = data.groupBy("file").agg(F.min(F.struct("line_no", "_text"))["_text"].alias("_header"))
-    rows = join_lookup(data, headers, ["file"], "inner").where("_text <> _header")
 
     def fields(column: str):
         return F.transform(csv_fields(F.col(column)), decode_field)
 
+    # One row per file, stored so that neither the search for headers nor their split is repeated.
+    scratch_root(lines.sparkSession)
+    headers = data.groupBy("file").agg(F.min(F.struct("line_no", "_text"))["_text"].alias("_header"))
+    headers = headers.withColumn("_names", fields("_header")).checkpoint()
+    rows = join_lookup(data, headers, ["file"], "inner").where("_text <> _header")
+
     # Files without data lines still have columns, so each header adds its names without a field.
-    pairs = rows.select(F.arrays_zip(fields("_header").alias("column_name"), fields("_text").alias("value")).alias("_pairs"))
+    pairs = rows.select(F.arrays_zip(F.col("_names").alias("column_name"), fields("_text").alias("value")).alias("_pairs"))
     named = pairs.select(F.inline("_pairs")).where("column_name IS NOT NULL AND value IS NOT NULL")
-    empty = headers.select(F.explode(fields("_header")).alias("column_name"), F.lit(None).cast("string").alias("value"))
+    empty = headers.select(F.explode("_names").alias("column_name"), F.lit(None).cast("string").alias("value"))
     texts = named.unionByName(empty).groupBy("column_name", "value").agg(F.count("value").alias("_n"))
     value, filled = F.col("value"), F.col("value") != ""
     whole, number = (F.bool_and(F.when(filled, parse(value).isNotNull())) for parse in (parse_long, parse_double))
