@@ -73,6 +73,32 @@ def test_board_gives_early_on_time_and_late_results(spark, folders):
     assert sorted(map(str, board.read_board_results(spark, out).collect())) == logged
 
 
+def test_board_gives_results_of_every_file_in_large_micro_batches(spark, folders):
+    landing, out, checkpoint = folders
+    _land(spark, landing, 0, [
+        [_click("10:05", "cart"), _click("10:06", "view", "v")], ["no event"], [_click("10:50", "view", "v"), _click("10:55", "cart", "v", 2)],
+        [_click("10:10", "purchase"), _click("10:20", "cart", "w", 7)], [_click("10:25", "cart", "w", 1)], [_click("11:15", "view")], [_click("12:15", "view")],
+    ], minutes=1)
+    expected = [
+        ("10:00", "f0", "early", 1, 1, 5.0),
+        ("10:00", "f2", "on_time", 1, 1, 5.0), ("10:30", "f2", "early", 1, 1, 2.0),
+        ("10:00", "f3", "late", 2, 1, 7.0), ("10:00", "f4", "late", 2, 1, 8.0),
+        ("10:30", "f5", "on_time", 1, 1, 2.0), ("11:00", "f5", "early", 0, 0, 0.0),
+        ("11:00", "f6", "on_time", 0, 0, 0.0), ("12:00", "f6", "early", 0, 0, 0.0),
+    ]
+    for files in (3, 20):
+        places = landing, f"{out}/{files}", f"{checkpoint}/{files}"
+        for _ in range(2):
+            board.run_abandonment_board(spark, *places, pace=replace(PACE, files_per_trigger=files))
+            results = board.read_board_results(spark, places[1]).orderBy("file", "window_start")
+            assert _minutes(results.collect(), "window_start") == expected
+            latest = board.read_board(spark, places[1]).orderBy("window_start").select("window_start", "file", "result_kind")
+            assert _minutes(latest.collect(), "window_start") == [
+                ("10:00", "f4", "late"), ("10:30", "f5", "on_time"), ("11:00", "f6", "on_time"), ("12:00", "f6", "early"),
+            ]
+            _forget_last_batch(spark, places[2])
+
+
 def test_sessions_merge_until_they_close(spark, folders):
     landing, out, checkpoint = folders
     _land(spark, landing, 0, [
