@@ -115,6 +115,31 @@ def test_sessions_merge_until_they_close(spark, folders):
     ]
 
 
+def test_closed_sessions_stay_closed_in_large_micro_batches(spark, folders):
+    landing, out, checkpoint = folders
+    _land(spark, landing, 0, [
+        [_click("10:00", "cart"), _click("10:50", "view"), _click("10:05", "cart", "v", 3)], [_click("10:25", "cart", "u", 2)],
+        [_click("11:40", "view", "w")], [_click("10:20", "purchase", "v")],
+        # The first session of u is closed, and this event is near it but not late.
+        [_click("11:15", "purchase"), _click("10:20", "view", "v"), _click("11:40", "cart")], ["no event"], [_click("12:05", "view", "w")],
+        *[[f"2100-01-01 00:00:00,view,0,1,c,b,0,end{i},s"] for i in range(2)],
+    ], minutes=1)
+    found = []
+    for files in (1, 4, 20):
+        pace = replace(PACE, files_per_trigger=files)
+        places = landing, f"{out}/{files}", f"{checkpoint}/{files}"
+        jobs.run_user_sessions(spark, *places, pace=pace)
+        found.append(sorted(map(tuple, jobs.read_user_sessions(spark, places[1]).collect())))
+        _forget_last_batch(spark, places[2])
+        jobs.run_user_sessions(spark, *places, pace=pace)
+        assert sorted(map(tuple, jobs.read_user_sessions(spark, places[1]).collect())) == found[-1]
+    assert [(r[0], f"{r[1]:%H:%M}", f"{r[2]:%H:%M}", *r[3:]) for r in found[0]] == [
+        ("u", "10:00", "11:20", 3, 2, 7.0, 0, True), ("u", "11:15", "12:10", 2, 1, 5.0, 1, False),
+        ("v", "10:05", "10:35", 1, 1, 3.0, 0, True), ("v", "10:20", "10:50", 1, 0, 0.0, 1, False), ("w", "11:40", "12:35", 2, 0, 0.0, 0, False),
+    ]
+    assert found == [found[0]] * 3
+
+
 def _card(number, clock, category="Toys"):
     return f"{number},9.5,10,{category},0,0,50,1,30,0,C,2025-03-01 {clock}:00"
 
