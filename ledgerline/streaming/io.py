@@ -23,12 +23,21 @@ LINE_SCHEMA = "file string, line_no bigint, line string"
 ARRIVAL_LINE_SCHEMA = "file string, line_no bigint, line string, landed_at timestamp"
 # Microsecond timestamps in JSON Lines output.
 JSON_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def read_landed_lines(
     spark: SparkSession, landing: str, schema: str = LINE_SCHEMA, files_per_trigger: int = 1, fmt: str = "parquet"
 ) -> DataFrame:
-    """Stream the line files landing in ``landing``; no file is too old to be read."""
+    """Stream the line files landing in ``landing``; no file is too old to be read.
+
+    The files of a large micro-batch are listed by one task per core.  Spark's default
+    is a task per file, which takes seconds for a thousand files.  The file source asks
+    the session for this setting at every micro-batch, so the session keeps it.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    if int(spark.conf.get(LISTING_TASKS)) > cores:
+        spark.conf.set(LISTING_TASKS, cores)
     return (
         spark.readStream.format(fmt)
         .schema(schema)

@@ -7,7 +7,7 @@ import pytest
 
 from ledgerline.session import fresh_path
 from ledgerline.streaming import jobs
-from ledgerline.streaming.io import ARRIVAL_LINE_SCHEMA, Pace
+from ledgerline.streaming.io import ARRIVAL_LINE_SCHEMA, Pace, await_done, read_landed_lines, start_batch_step
 
 ONE_PARTITION = {"spark.sql.shuffle.partitions": "1"}
 
@@ -72,3 +72,16 @@ def test_a_running_stream_stopped_halfway_goes_on_without_loss(spark, folders):
     updates = jobs.read_monthly_sales_updates(spark, out).orderBy("file").collect()
     assert [(r.file, r.total_amount) for r in updates] == [("f0", 5.25), ("f1", 15.75), ("f2", 21.0)]
     assert [tuple(r) for r in jobs.read_current_monthly_sales(spark, out).collect()] == [("Toys", 2025, "01", "January", 21.0)]
+
+
+def test_a_large_micro_batch_takes_no_task_per_file(spark, folders):
+    landing, _, checkpoint = folders
+    lines = spark.createDataFrame([("f", i, "a made-up line") for i in range(40)], "file string, line_no bigint, line string")
+    lines.withColumn("part", lines.line_no).repartition(4).write.partitionBy("part").parquet(landing)
+    counts = []
+    query = start_batch_step(read_landed_lines(spark, landing, files_per_trigger=100), checkpoint, lambda batch, _: counts.append(batch.count()))
+    await_done(query)
+    assert counts == [40]
+    status = spark.sparkContext.statusTracker()
+    stages = [status.getStageInfo(s) for j in status.getJobIdsForGroup(str(query.runId)) for s in status.getJobInfo(j).stageIds]
+    assert 0 < max(s.numTasks for s in stages) < 40
