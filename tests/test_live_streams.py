@@ -6,6 +6,7 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerline.plans import retail
 from ledgerline.session import fresh_path
 from ledgerline.streaming import board, jobs, loading, risk
 from ledgerline.streaming.io import ARRIVAL_LINE_SCHEMA, Pace
@@ -278,3 +279,20 @@ def test_totals_are_given_for_every_file_of_a_large_micro_batch(spark, folders):
         updates = jobs.read_batch_versions(spark, out).where("event_type = 'cart'").orderBy("file")
         assert [(r.file, r.events) for r in updates.collect()] == [("f0", 2), ("f2", 3), ("f3", 4)]
         _forget_last_batch(spark, checkpoint)
+
+
+def test_monthly_sales_reads_each_line_once(spark, folders, monkeypatch):
+    landing, out, checkpoint = folders
+    # Made-up sales in the layout of the retail files.
+    _land(spark, landing, 0, [[f"{n},2025-01-0{n},c,Male,40,Toys,1,5,5"] for n in (1, 2, 3)])
+    read, monthly_sales = spark.sparkContext.accumulator(0), retail.monthly_sales
+
+    def count(frames):
+        for frame in frames:
+            read.add(len(frame))
+            yield frame
+
+    monkeypatch.setattr(retail, "monthly_sales", lambda rows, *a, **k: monthly_sales(rows.mapInPandas(count, rows.schema), *a, **k))
+    jobs.run_monthly_sales(spark, landing, out, checkpoint, pace=replace(PACE, files_per_trigger=10))
+    assert sorted(r.total_amount for r in jobs.read_monthly_sales_updates(spark, out).collect()) == [5, 10, 15]
+    assert read.value == 3
